@@ -426,7 +426,7 @@ def snapshot_group_verdicts(snapshots: DataFrame,
     features = snapshot_feature_columns(snapshots)
     grouped = snapshots.where(F.col(group_cols[0]).isNotNull() & F.col(group_cols[1]).isNotNull())
     counts = _snapshot_counts(grouped, types, group_cols, features)
-    rules, c2 = _snapshot_rules(types, set(counts.columns), features)
+    rules, c2 = _snapshot_rules(types, set(counts.columns), features, True)
     return _snapshot_verdict(counts, rules, c2, group_cols, ["rows"])
 
 
@@ -469,15 +469,17 @@ def check_snapshot_schema(df: DataFrame) -> None:
             raise ValueError(SNAPSHOT_MESSAGES["C9"].format(c=c))
 
 
-def guard_snapshot_rows(df: DataFrame, features: list[str]) -> DataFrame:
+def guard_snapshot_rows(df: DataFrame, features: list[str],
+                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Check a freshly built snapshot against the contract in the same job.
 
     Schema rules run on the driver.  The row rules a build could break (C2
     null metadata, C6 blank identifiers, C10 non-finite features) become a
     filter that raises when a row breaks them, so the check costs no extra
     scan.  Uniqueness (C3) holds by construction: one row per resolved bar.
+    ``carry`` columns are not part of the snapshot and are not checked.
     """
-    check_snapshot_schema(df)
+    check_snapshot_schema(df.drop(*carry))
     ok = None
     for c in SNAPSHOT_META_COLUMNS:
         part = F.col(c).isNotNull()

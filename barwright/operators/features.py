@@ -103,9 +103,9 @@ def resolve_generated_at(generated_at) -> dt.datetime:
 
 
 def stamp_and_keep_complete(df: DataFrame, features: list[str], version: str,
-                            generated_at) -> DataFrame:
+                            generated_at, carry: tuple[str, ...] = ()) -> DataFrame:
     """Add the lineage stamp, project the snapshot columns and keep rows whose
-    features are all finite."""
+    features are all finite.  ``carry`` columns pass through unchecked."""
     from barwright.operators.contracts import check_snapshot_stamp, guard_snapshot_rows
     stamp = resolve_generated_at(generated_at)
     check_snapshot_stamp(version, stamp)
@@ -117,8 +117,8 @@ def stamp_and_keep_complete(df: DataFrame, features: list[str], version: str,
            .select("event_ts", "symbol", "snapshot_id",
                    F.lit(version).alias("feature_set_version"),
                    instant_literal(stamp).alias("generated_at"),
-                   *[F.col(n).cast("double").alias(n) for n in features]))
-    return guard_snapshot_rows(out, features)
+                   *[F.col(n).cast("double").alias(n) for n in features], *carry))
+    return guard_snapshot_rows(out, features, carry)
 
 
 def pit_feature_series(bars: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def resolved_bars(bars: DataFrame) -> DataFrame:
 
 
 def bar_series(bars: DataFrame, build: Callable[[WindowSpec], Stages], back: int,
-               forward: int = 0, resolve: bool = True) -> DataFrame:
+               forward: int = 0, resolve: bool = True,
+               index_col: str | None = None) -> DataFrame:
     """Resolved valid bars with per-symbol window columns added.
 
     Resolution and the windows share one exchange on (symbol, chunk): the
@@ -71,4 +72,4 @@ def bar_series(bars: DataFrame, build: Callable[[WindowSpec], Stages], back: int
     rows = valid_bar_rows(bars) if resolve else bars
     return series_columns(rows, "symbol", ["event_ts"], ntz_micros("event_ts"), build,
                           back=back, forward=forward,
-                          dedupe=winner_order() if resolve else None)
+                          dedupe=winner_order() if resolve else None, index_col=index_col)

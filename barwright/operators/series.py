@@ -2,16 +2,17 @@
 
 A window partitioned by symbol puts every bar of a symbol into one task; a
 symbol with a large share of all rows (an intraday series, say) would then
-stall the job.  ``series_columns`` splits each key's rows into chunks of
-roughly ``rows_per_chunk`` rows along the ordering, computes the window
-expressions per (key, chunk), and recomputes only the rows whose frames cross
-a chunk boundary on a small frame that holds the first and last rows of
-every chunk.  The result equals an unchunked window over the whole key.
-
-Plan shape: one partial aggregate for per-key extents (small, broadcast when
-its row count is within bounds), one hash exchange on (key, chunk) shared by
-both the main rows and the boundary rows, and one small exchange on key for
-the boundary rows.
+stall the job.  ``series_columns`` first measures each key (one partial
+aggregate, a row per key).  When every key fits one task it runs a plain
+per-key window.  Otherwise it splits each key's rows into chunks of roughly
+``rows_per_chunk`` rows along the ordering, computes the window expressions
+per (key, chunk), and recomputes only the rows whose frames cross a chunk
+boundary, on a small frame holding the first and last rows of every chunk.
+Either way the result equals an unchunked window over the whole key.
+
+Chunked plan shape: the per-key extents (broadcast when their row count is
+within bounds), one hash exchange on (key, chunk) shared by the main rows
+and the boundary rows, and one small exchange on key for the boundary rows.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ DEFAULT_BROADCAST_KEYS = 2_000_000
 Stages = Sequence[dict[str, Column]]
 Builder = Callable[[WindowSpec], Stages]
 
-_ORD, _LO, _HI, _WIDTH, _LAST, _CHUNK, _RN, _CNT, _DUP = (
-    "_s_ord", "_s_lo", "_s_hi", "_s_width", "_s_last_chunk", "_s_chunk",
+_ORD, _N, _LO, _HI, _WIDTH, _LAST, _CHUNK, _RN, _CNT, _DUP = (
+    "_s_ord", "_s_n", "_s_lo", "_s_hi", "_s_width", "_s_last_chunk", "_s_chunk",
     "_s_rn", "_s_cnt", "_s_dup")
 _HELPERS = [_ORD, _LO, _HI, _WIDTH, _LAST, _CHUNK, _RN, _CNT]
 
@@ -48,21 +49,30 @@ def _apply(df: DataFrame, stages: Stages) -> DataFrame:
 
 
 def key_extents(df: DataFrame, key: str, order_num: Column, rows_per_chunk: int) -> DataFrame:
-    """One row per key: its order range and the chunk width along the order."""
+    """One row per key: row count, order range and chunk width."""
     span = (F.col(_HI) - F.col(_LO) + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(1), F.ceil(span / F.col("_s_n") * F.lit(float(rows_per_chunk))))
+    width = F.greatest(F.lit(1), F.ceil(span / F.col(_N) * F.lit(float(rows_per_chunk))))
     return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias("_s_n"), F.min(order_num).alias(_LO),
+            .agg(F.count(F.lit(1)).alias(_N), F.min(order_num).alias(_LO),
                  F.max(order_num).alias(_HI))
             .withColumn(_WIDTH, width.cast("long"))
-            .withColumn(_LAST, F.floor((F.col(_HI) - F.col(_LO)) / F.col(_WIDTH)).cast("long"))
-            .drop("_s_n"))
+            .withColumn(_LAST, F.floor((F.col(_HI) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
+
+
+def _first_of_ties(df: DataFrame, window: WindowSpec, order: Sequence[str]) -> DataFrame:
+    """Keep the first row of each run of equal ``order`` values in ``window``
+    (which orders by ``order`` and then the tie-breakers)."""
+    current = F.struct(*[F.col(c) for c in order])
+    previous = F.lag(current).over(window)
+    return (df.withColumn(_DUP, previous.isNull() | ~previous.eqNullSafe(current))
+            .where(F.col(_DUP)).drop(_DUP))
 
 
 def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Column,
                    build: Builder, back: int, forward: int = 0,
                    dedupe: Sequence[Column] | None = None,
-                   rows_per_chunk: int | None = None) -> DataFrame:
+                   rows_per_chunk: int | None = None,
+                   index_col: str | None = None) -> DataFrame:
     """Add window columns computed per ``key`` in ``order``.
 
     ``build(window)`` returns stages of named expressions over ``window``;
@@ -71,7 +81,8 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
     including through earlier stages.  ``order_num`` is a long that sorts
     like ``order`` and places the rows for chunking.  With ``dedupe``, rows
     that tie on (key, order) are reduced to the first by that ordering.
-    Rows with a null key are dropped.
+    Rows with a null key are dropped.  With ``index_col``, each row also
+    gets its 0-based position within its key.
     """
     rows_per_chunk = rows_per_chunk or _conf_int(
         df, "barwright.series.rowsPerChunk", DEFAULT_ROWS_PER_CHUNK)
@@ -81,14 +92,29 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
 
     extents = key_extents(keyed, key, F.col(_ORD), rows_per_chunk)
     extents = extents.persist(StorageLevel.MEMORY_AND_DISK)
-    side = F.broadcast(extents) if extents.count() <= limit else extents
-    chunked = (keyed.join(side, key)
+    sizes = extents.agg(F.count(F.lit(1)).alias("keys"), F.max(_N).alias("largest"),
+                        F.sum(F.col(_LAST) + F.lit(1)).alias("chunks")).first()
+    tie_order = [F.col(c) for c in order] + list(dedupe or [])
+
+    if (sizes["largest"] or 0) <= rows_per_chunk:
+        # No key outgrows one task: a plain window per key.
+        extents.unpersist()
+        per_key = Window.partitionBy(key).orderBy(*order)
+        rows = keyed
+        if dedupe:
+            rows = _first_of_ties(rows, Window.partitionBy(key).orderBy(*tie_order), order)
+        out_names = [name for stage in build(per_key) for name in stage]
+        out = _apply(rows, build(per_key))
+        extra = [(F.row_number().over(per_key) - F.lit(1)).cast("long").alias(index_col)] \
+            if index_col else []
+        return out.select(*base_cols, *out_names, *extra)
+
+    side = F.broadcast(extents) if sizes["keys"] <= limit else extents
+    chunked = (keyed.join(side, key).drop(_N)
                .withColumn(_CHUNK, F.floor((F.col(_ORD) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
-
     if dedupe:
-        first = Window.partitionBy(key, _CHUNK, *order).orderBy(*dedupe)
-        chunked = (chunked.withColumn(_DUP, F.row_number().over(first))
-                   .where(F.col(_DUP) == 1).drop(_DUP))
+        chunked = _first_of_ties(chunked, Window.partitionBy(key, _CHUNK).orderBy(*tie_order),
+                                 order)
 
     per_chunk = Window.partitionBy(key, _CHUNK).orderBy(*order)
     whole_chunk = Window.partitionBy(key, _CHUNK)
@@ -96,9 +122,12 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
               .withColumn(_CNT, F.count(F.lit(1)).over(whole_chunk)))
     out_names = [name for stage in build(per_chunk) for name in stage]
     computed = _apply(ranked, build(per_chunk))
+    keep = [_CHUNK, _RN] if index_col else []
+    small_offsets = (sizes["chunks"] or 0) <= limit
 
     if back <= 0 and forward <= 0:
-        return computed.select(*base_cols, *out_names)
+        return _with_index(computed.select(*base_cols, *out_names, *keep), ranked, key,
+                           index_col, small_offsets)
 
     reach = max(back, forward, 1)
     crosses = F.lit(False)
@@ -107,10 +136,28 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
     if forward > 0:
         crosses = crosses | ((F.col(_CHUNK) < F.col(_LAST))
                              & (F.col(_CNT) - F.col(_RN) < forward))
-    inner = computed.where(~crosses).select(*base_cols, *out_names)
+    inner = computed.where(~crosses).select(*base_cols, *out_names, *keep)
     edge_rows = (ranked.where((F.col(_RN) <= reach) | (F.col(_CNT) - F.col(_RN) < reach))
                  .select(*base_cols, *_HELPERS))
     per_key = Window.partitionBy(key).orderBy(*order)
     fixed = (_apply(edge_rows, build(per_key)).where(crosses)
-             .select(*base_cols, *out_names))
-    return inner.unionByName(fixed)
+             .select(*base_cols, *out_names, *keep))
+    return _with_index(inner.unionByName(fixed), ranked, key, index_col, small_offsets)
+
+
+def _with_index(rows: DataFrame, ranked: DataFrame, key: str, index_col: str | None,
+                broadcast_offsets: bool) -> DataFrame:
+    """Turn (chunk, rank in chunk) into a position within the key: each
+    chunk's offset is the row count of the key's earlier chunks, taken from
+    a table with one row per chunk."""
+    if not index_col:
+        return rows
+    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranked.where(F.col(_RN) == 1).select(key, _CHUNK, _CNT)
+               .select(key, _CHUNK, F.coalesce(F.sum(_CNT).over(before), F.lit(0))
+                       .alias("_s_offset")))
+    if broadcast_offsets:
+        offsets = F.broadcast(offsets)
+    return (rows.join(offsets, [key, _CHUNK])
+            .withColumn(index_col, (F.col("_s_offset") + F.col(_RN) - F.lit(1)).cast("long"))
+            .drop(_CHUNK, _RN, "_s_offset"))

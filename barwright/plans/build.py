@@ -205,13 +205,14 @@ FROM resolved_bars"""
 
 
 def training_rows(bars: DataFrame, feature_set_version: str = PIT_VERSION,
-                  generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
+                  generated_at=DEFAULT_GENERATED_AT, with_label_time: bool = False) -> DataFrame:
     """Complete point-in-time features joined to both next-bar labels.
 
     Features and labels come from one pass over the bars: the window
     computes the trailing features and the next close together, so the
     "join" on (event_ts, symbol, snapshot_id) is a projection of the same
     row and needs no shuffle.  Labels never enter the feature expressions.
+    With ``with_label_time`` the next bar's time is kept as ``label_event_ts``.
     """
     from barwright.functions.series import next_value
     from barwright.operators.resolve import bar_series
@@ -219,16 +220,20 @@ def training_rows(bars: DataFrame, feature_set_version: str = PIT_VERSION,
 
     def stages(w):
         s = feat.pit_stages(w)
-        return [dict(s[0], _next_close=next_value("close", w)), s[1]]
+        return [dict(s[0], _next_close=next_value("close", w),
+                     _next_ts=next_value("event_ts", w)), s[1]]
 
     series = bar_series(bars, stages, back=feat.PIT_HISTORY, forward=1)
     r = F.col("_next_close") / F.col("close") - F.lit(1.0)
+    carry = ("_next_ts",) if with_label_time else ()
     snap = feat.stamp_and_keep_complete(
         series.where(F.col("_next_close").isNotNull())
-        .withColumn("_r", r), PIT_FEATURES + ["_r"], feature_set_version, generated_at)
-    return snap.select(*[c for c in snap.columns if c != "_r"],
-                       F.abs(F.col("_r")).alias(VOLATILITY_TARGET),
-                       (F.col("_r") > F.lit(0.0)).cast("long").alias(DIRECTION_TARGET))
+        .withColumn("_r", r), PIT_FEATURES + ["_r"], feature_set_version, generated_at, carry)
+    out = snap.select(*[c for c in snap.columns if c not in ("_r", "_next_ts")],
+                      F.abs(F.col("_r")).alias(VOLATILITY_TARGET),
+                      (F.col("_r") > F.lit(0.0)).cast("long").alias(DIRECTION_TARGET),
+                      *([F.col("_next_ts").alias("label_event_ts")] if with_label_time else []))
+    return out
 
 
 def training_set(spark: SparkSession, base_dir: str,

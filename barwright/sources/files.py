@@ -31,13 +31,16 @@ def with_file_position(df: DataFrame) -> DataFrame:
     before anything runs; it is broadcast back to the scan, and the position
     is the file's offset plus the row index inside the file.
     """
+    files_listed = df.inputFiles()
+    if len(files_listed) <= 1:
+        return df.select("*", F.col("_metadata.row_index").cast("long").alias(POSITION))
     meta = df.select("*", F.col("_metadata.file_path").alias("_p_file"),
                      F.col("_metadata.row_index").alias("_p_row"))
     files = meta.groupBy("_p_file").agg(F.count(F.lit(1)).alias("_p_rows"))
     before = Window.orderBy("_p_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_p_file", F.coalesce(F.sum("_p_rows").over(before), F.lit(0))
                            .alias("_p_offset"))
-    if len(df.inputFiles()) <= MAX_BROADCAST_FILES:
+    if len(files_listed) <= MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     return (meta.join(offsets, "_p_file")
             .withColumn(POSITION, (F.col("_p_offset") + F.col("_p_row")).cast("long"))
