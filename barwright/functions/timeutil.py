@@ -7,13 +7,15 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH_NTZ = dt.datetime(1970, 1, 1)
+def wall_clock_literal(value) -> Column:
+    """A timestamp-without-zone literal, independent of any time zone."""
+    return F.lit(parse_wall_clock(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def ntz_micros(col: Column | str) -> Column:
     """Microseconds since the epoch of a wall-clock timestamp read as UTC."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH_NTZ), c)
+    return F.timestamp_diff("MICROSECOND", wall_clock_literal("1970-01-01"), c)
 
 
 def instant_micros(col: Column | str) -> Column:
