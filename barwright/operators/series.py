@@ -81,14 +81,15 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
     including through earlier stages.  ``order_num`` is a long that sorts
     like ``order`` and places the rows for chunking.  With ``dedupe``, rows
     that tie on (key, order) are reduced to the first by that ordering.
-    Rows with a null key are dropped.  With ``index_col``, each row also
+    Rows with a null key or ordering are dropped.  With ``index_col``, each row also
     gets its 0-based position within its key.
     """
     rows_per_chunk = rows_per_chunk or _conf_int(
         df, "barwright.series.rowsPerChunk", DEFAULT_ROWS_PER_CHUNK)
     limit = _conf_int(df, "barwright.series.broadcastKeys", DEFAULT_BROADCAST_KEYS)
     base_cols = df.columns
-    keyed = df.where(F.col(key).isNotNull()).withColumn(_ORD, order_num)
+    keyed = (df.withColumn(_ORD, order_num)
+             .where(F.col(key).isNotNull() & F.col(_ORD).isNotNull()))
 
     extents = key_extents(keyed, key, F.col(_ORD), rows_per_chunk)
     extents = extents.persist(StorageLevel.MEMORY_AND_DISK)
@@ -129,7 +130,10 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
         return _with_index(computed.select(*base_cols, *out_names, *keep), ranked, key,
                            index_col, small_offsets)
 
-    reach = max(back, forward, 1)
+    # A recomputed row needs its ``back`` predecessors and ``forward``
+    # successors in the boundary frame, so each chunk contributes its first
+    # and last back + forward rows.
+    reach = max(back, 0) + max(forward, 0)
     crosses = F.lit(False)
     if back > 0:
         crosses = crosses | ((F.col(_CHUNK) > 0) & (F.col(_RN) <= back))
