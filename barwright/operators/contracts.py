@@ -186,7 +186,8 @@ def _bar_counts(bars: DataFrame, types: dict[str, DataType]) -> DataFrame:
             present = part if present is None else present & part
         bad = (h < F.greatest(o, lo, c)) | (lo > F.least(o, h, c))
         aggs.append(_count_if(present & bad).alias("B14__"))
-    counts = g.groupBy(GROUP).agg(*aggs)
+    # A global aggregate gives one row even for an empty table.
+    counts = bars.agg(*aggs).withColumn(GROUP, F.lit(0))
 
     if "event_ts" in types and "symbol" in types:
         dup = (g.where(F.col("event_ts").isNotNull() & F.col("symbol").isNotNull())
@@ -310,7 +311,11 @@ def _snapshot_counts(df: DataFrame, types: dict[str, DataType], group_cols: list
         if is_number_type(t) or isinstance(t, BooleanType):
             aggs.append(_count_if(~is_finite(F.col(c).cast("double"))).alias(f"C10__{c}"))
         aggs.append(F.count(F.col(c)).alias(f"_nn__{c}"))
-    counts = g.groupBy(*keys).agg(*aggs)
+    if group_cols:
+        counts = g.groupBy(*keys).agg(*aggs)
+    else:
+        # A global aggregate gives one row even for an empty table.
+        counts = df.agg(*aggs).withColumn(GROUP, F.lit(0))
 
     if all(c in types for c in SNAPSHOT_KEY):
         no_null = None
