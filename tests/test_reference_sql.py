@@ -10,7 +10,8 @@ import pytest
 from tests.frames import assert_matches_sql
 
 MODULES = ["barwright.plans.build", "barwright.plans.quality", "barwright.plans.modeling",
-           "barwright.plans.ingest", "barwright.plans.monitor"]
+           "barwright.plans.ingest", "barwright.plans.monitor",
+           "barwright.plans.incremental", "barwright.streaming.bars"]
 
 
 def _cases():
