@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from barwright.functions.rules import is_finite
 from barwright.functions.series import (
     pct_change,
+    ratio_or_nan,
     pct_change_zero_aware,
     rolling_mean,
     rolling_std,
@@ -70,7 +71,9 @@ def intraday_return() -> Column:
 
 
 def pit_stages(w: WindowSpec) -> Stages:
-    """The eight point-in-time features; volatility reads the returns."""
+    """The eight point-in-time features.  The first stage computes each
+    window aggregate once; the second derives volatility from the returns
+    and the volume z-score from the 5-bar volume mean and deviation."""
     return [
         {
             "return_1d": return_1d(w),
@@ -79,9 +82,14 @@ def pit_stages(w: WindowSpec) -> Stages:
             "close_to_ma_10d": close_to_ma(10, w),
             "high_low_range": high_low_range_absolute(),
             "volume_change_1d": volume_change_1d(w),
-            "volume_zscore_5d": volume_zscore_5d(w),
+            "_vol_mean_5": rolling_mean("volume", 5, w),
+            "_vol_std_5": rolling_std("volume", 5, w),
+        },
+        {
+            "rolling_volatility_5d": rolling_std("return_1d", 5, w),
+            "volume_zscore_5d": ratio_or_nan(F.col("volume").cast("double") - F.col("_vol_mean_5"),
+                                             F.col("_vol_std_5")),
         },
-        {"rolling_volatility_5d": rolling_std("return_1d", 5, w)},
     ]
 
 
