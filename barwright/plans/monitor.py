@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barwright.operators import stats
 from barwright.operators.labels import next_bar_returns
-from barwright.plans.sql import LABELS_CTE
+from barwright.plans.sql import LABELS_CTE, RESOLVED_BARS_CTE
 from barwright.schemas import STORED_FEATURES
 from barwright.sources.files import read_table, read_table_with_position
 
@@ -76,3 +76,30 @@ SELECT symbol, year(event_ts)::INTEGER AS year, count(*) AS n_labels,
     avg(CASE WHEN next_day_return > 0 THEN 1.0 ELSE 0.0 END) AS up_share,
     avg(abs(next_day_return)) AS mean_abs_return
 FROM next_returns WHERE next_day_return IS NOT NULL GROUP BY symbol, year(event_ts)"""
+
+
+def feature_asof_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each resolved bar, the latest stored point-in-time feature row of
+    its symbol that was built by the time the bar was ingested."""
+    from pyspark.sql import functions as F
+
+    from barwright.operators.asof import asof_available_features
+    from barwright.operators.resolve import resolved_bars
+    from barwright.schemas import PIT_FEATURES, PIT_VERSION
+    bars = resolved_bars(read_table(spark, base_dir, "market_bars"))
+    feats = read_table(spark, base_dir, "feature_snapshots").where(
+        F.col("feature_set_version") == PIT_VERSION)
+    return asof_available_features(bars, feats, PIT_FEATURES)
+
+
+FEATURE_ASOF_LOOKUP_SQL = "WITH " + RESOLVED_BARS_CTE + """
+SELECT b.event_ts, b.symbol, f.event_ts AS feature_event_ts, f.snapshot_id AS feature_snapshot_id,
+    f.generated_at, f.return_1d, f.return_5d, f.close_to_ma_5d, f.close_to_ma_10d,
+    f.rolling_volatility_5d, f.high_low_range, f.volume_change_1d, f.volume_zscore_5d
+FROM resolved_bars b
+LEFT JOIN LATERAL (
+    SELECT * FROM feature_snapshots s
+    WHERE s.feature_set_version = 'pit_features_v1' AND s.symbol = b.symbol
+      AND s.event_ts <= b.event_ts AND s.generated_at <= b.ingested_at
+    ORDER BY s.event_ts DESC, s.generated_at DESC, s.snapshot_id DESC NULLS LAST
+    LIMIT 1) f ON true"""

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from barwright.plans import build, modeling, quality
+from barwright.plans import build, modeling, monitor, quality
 from barwright.sources.files import read_table
 from barwright.operators.series import series_columns
 from barwright.functions.timeutil import ntz_micros
@@ -24,6 +24,7 @@ JOBS = [
     quality.snapshot_order_audit,
     quality.bar_contract_report,
     modeling.walk_forward_splits,
+    monitor.feature_asof_lookup,
 ]
 
 
