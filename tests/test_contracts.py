@@ -84,7 +84,7 @@ def test_case_differs_counts_as_missing(spark):
     ("B4", "Duplicate primary key found: event_ts + symbol.", lambda rows: rows + [rows[0]]),
     ("B6", "symbol must be not null", lambda rows: set_value(rows, 0, "symbol", "")),
     ("B6", "source must be not null", lambda rows: set_value(rows, 0, "source", "\t")),
-    ("B6", "snapshot_id must be not null", lambda rows: set_value(rows, 0, "snapshot_id", "\u3000")),
+    ("B6", "snapshot_id must be not null", lambda rows: set_value(rows, 0, "snapshot_id", "\u00a0")),
     ("B8", "open must contain finite values", lambda rows: set_value(rows, 0, "open", math.inf)),
     ("B8", "low must contain finite values", lambda rows: set_value(rows, 0, "low", -math.inf)),
     ("B9", "Price column must be positive: close", lambda rows: set_value(rows, 0, "close", -1.0)),
