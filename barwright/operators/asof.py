@@ -26,6 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.session import checkpointed
 from barwright.functions.timeutil import ntz_micros
 from barwright.operators.series import DEFAULT_BROADCAST_KEYS, key_extents, series_columns
 
@@ -72,7 +73,7 @@ def asof_available_features(bars: DataFrame, features: DataFrame,
     groups = feats.groupBy("symbol", "event_ts").agg(F.min("generated_at").alias("_g"))
     groups = series_columns(groups, "symbol", ["event_ts"], ntz_micros("event_ts"),
                             lambda w: [], back=0, index_col="_idx")
-    groups = groups.checkpoint(eager=True)
+    groups = checkpointed(groups)
     bar_keys = bars.select("event_ts", "symbol", "ingested_at")
     start = _latest_index_at_or_before(bar_keys, groups)
     located = bar_keys.join(start, ["symbol", "event_ts"])
@@ -86,7 +87,7 @@ def asof_available_features(bars: DataFrame, features: DataFrame,
                               F.col("_m").alias("_m2"))
         nxt = (prev.join(shifted, ["symbol", "_idx"], "left")
                .select("symbol", "_idx", F.least("_m", "_m2").alias("_m")))
-        levels.append(nxt.checkpoint(eager=True))
+        levels.append(checkpointed(nxt))
 
     g0 = levels[0].withColumnRenamed("_idx", "_i0").withColumnRenamed("_m", "_g0")
     checked = located.join(g0, ["symbol", "_i0"], "left")
@@ -94,7 +95,7 @@ def asof_available_features(bars: DataFrame, features: DataFrame,
         .select("event_ts", "symbol", "ingested_at", F.col("_i0").alias("_pick"))
     walking = checked.where(F.col("_i0").isNotNull() & ~(F.col("_g0") <= F.col("ingested_at"))) \
         .select("event_ts", "symbol", "ingested_at", F.col("_i0").alias("_cur"))
-    walking = walking.checkpoint(eager=True)
+    walking = checkpointed(walking)
     for k in reversed(range(depth + 1)):
         block = levels[k].select("symbol", F.col("_idx").alias("_cur"), F.col("_m").alias("_bm"))
         stepped = walking.join(block, ["symbol", "_cur"], "left")
@@ -102,7 +103,7 @@ def asof_available_features(bars: DataFrame, features: DataFrame,
             "event_ts", "symbol", "ingested_at",
             F.when(F.col("_bm") > F.col("ingested_at"), F.col("_cur") - F.lit(1 << k))
             .otherwise(F.col("_cur")).alias("_cur")).where(F.col("_cur") >= 0)
-        walking = walking.checkpoint(eager=True)
+        walking = checkpointed(walking)
     picked = ready.unionByName(walking.withColumnRenamed("_cur", "_pick"))
 
     times = groups.select("symbol", F.col("_idx").alias("_pick"), F.col("event_ts").alias("_fts"))

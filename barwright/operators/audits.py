@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barwright.session import checkpointed
 from barwright.functions.rules import bar_row_valid, first_failed_bar_rule
 from barwright.functions.series import next_value
 from barwright.functions.timeutil import instant_micros, ntz_micros
@@ -238,7 +239,7 @@ def restatement_chains(manifest: DataFrame, max_links: int | None = None) -> Dat
             F.when(open_walk, F.col("depth") + F.col("_t_depth")).otherwise(F.col("depth"))
             .alias("depth"),
             F.when(open_walk & F.col("_t_root").isNull(), F.col("_t_jump")).alias("jump"))
-        state = state.checkpoint(eager=True)
+        state = checkpointed(state)
     done = state.where(F.col("jump").isNull() & F.col("root").isNotNull())
     heads = (done.join(nodes.select("snapshot_id", "exported_at"), "snapshot_id")
              .groupBy("root")

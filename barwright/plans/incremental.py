@@ -29,7 +29,7 @@ from barwright.schemas import (
     PIT_SNAPSHOT_SCHEMA,
     PIT_VERSION,
 )
-from barwright.session import run_dir
+from barwright.session import checkpointed, run_dir
 from barwright.sources.files import read_table
 
 # Touched-symbol tables up to this many rows are broadcast.
@@ -69,7 +69,7 @@ class CuratedSeries:
         bars_now = self.bars.read()
 
         touched = incoming.groupBy("symbol").agg(F.min("event_ts").alias("_from"))
-        touched = touched.checkpoint(eager=True)
+        touched = checkpointed(touched)
         side = F.broadcast(touched) if touched.count() <= MAX_BROADCAST_SYMBOLS else touched
         history = bars_now.join(side, "symbol")
         bound = touched
@@ -78,7 +78,7 @@ class CuratedSeries:
                       .groupBy("symbol").agg(F.max("event_ts").alias("_prev")))
             bound = (touched.join(before, "symbol", "left")
                      .select("symbol", F.coalesce("_prev", "_from").alias("_from")))
-            bound = bound.checkpoint(eager=True)
+            bound = checkpointed(bound)
             side = F.broadcast(bound) if touched.count() <= MAX_BROADCAST_SYMBOLS else bound
         derived = self.derive(history.select(*BAR_COLUMNS))
         fresh = (derived.join(side, "symbol")

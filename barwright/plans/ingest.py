@@ -32,7 +32,7 @@ from barwright.schemas import (
     PIT_VERSION,
     STORED_SNAPSHOT_SCHEMA,
 )
-from barwright.session import run_dir
+from barwright.session import checkpointed, run_dir
 from barwright.sources import csv_lines
 from barwright.sources.files import read_table, table_path
 
@@ -105,9 +105,11 @@ def ingest_csv_exports(lines: DataFrame, out_dir: str) -> str:
      .select("export_file", F.concat(F.lit("missing required columns: "),
                                      F.array_join("missing", ", ")).alias("reason"))
      .write.mode("overwrite").parquet(out_dir + "/rejected_files"))
-    csv_lines.rejected_lines(lines).write.mode("overwrite").parquet(out_dir + "/rejected_lines")
+    # Parse once; both outputs read the checkpointed result.
+    parsed = checkpointed(csv_lines.parsed_lines(lines))
+    csv_lines.rejected_from(parsed).write.mode("overwrite").parquet(out_dir + "/rejected_lines")
     accepted = out_dir + "/bars"
-    csv_lines.accepted_bars(lines).write.mode("overwrite").parquet(accepted)
+    csv_lines.accepted_from(parsed).write.mode("overwrite").parquet(accepted)
     return accepted
 
 

@@ -66,3 +66,10 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "barwright", job, uuid.uuid4().hex)
+
+
+def checkpointed(df):
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage,
+    so later steps survive lost executors without recomputing it."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
