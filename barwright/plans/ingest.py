@@ -193,7 +193,11 @@ FROM resolved_bars"""
 def write_snapshot(snapshot: DataFrame, out_dir: str) -> None:
     """Write a snapshot partitioned by version and snapshot id, replacing
     only the partitions it writes."""
-    (snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Range partitioning keeps each task on a few (version, snapshot) values,
+    # so the output has few files, and still splits a large snapshot (or a
+    # hot symbol inside one) across tasks.
+    ordered = snapshot.repartitionByRange("feature_set_version", "snapshot_id", "symbol", "event_ts")
+    (ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("feature_set_version", "snapshot_id").parquet(out_dir))
 
 
