@@ -1,5 +1,6 @@
-"""Shared fragments of the reference SQL that tests run in DuckDB over the
-stored tables, registered as views under their table names."""
+"""Shared fragments of the DuckDB statements that state each job's result
+over the stored tables, registered as views under their table names; the
+tests run them next to the Spark jobs."""
 
 from __future__ import annotations
 

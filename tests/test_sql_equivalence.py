@@ -1,5 +1,5 @@
-"""Every job that has reference SQL returns the same rows as DuckDB on the
-sf0.01 tables."""
+"""Every job with a DuckDB statement of its result returns the same rows as
+DuckDB on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ def _cases():
 
 
 @pytest.mark.parametrize("module,job,sql_name", _cases())
-def test_job_matches_reference_sql(spark, sf001, duck_sf001, module, job, sql_name):
+def test_job_matches_its_sql(spark, sf001, duck_sf001, module, job, sql_name):
     result = getattr(module, job)(spark, sf001)
     assert_matches_sql(result, duck_sf001, getattr(module, sql_name))
