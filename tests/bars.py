@@ -1,4 +1,5 @@
-"""Small bar tables built inside tests."""
+"""Small bar tables built inside tests.  Tickers, prices and volumes here are
+made up for the tests; they are not market data."""
 
 from __future__ import annotations
 
