@@ -82,16 +82,20 @@ def parquet_bar_ingest(spark: SparkSession, base_dir: str, out_dir: str | None =
 PARQUET_BAR_INGEST_SQL = "WITH " + VALID_BARS_CTE + "\nSELECT DISTINCT * FROM valid_bars"
 
 
-def view_bar_ingest(spark: SparkSession, base_dir: str, view_name: str = "market_bars") -> DataFrame:
-    """Read bars from a registered view by name, check its schema, and
-    return the valid rows (exact repeats once)."""
-    if not spark.catalog.tableExists(view_name):
-        read_table(spark, base_dir, "market_bars").createOrReplaceTempView(view_name)
+def bars_from_view(spark: SparkSession, view_name: str) -> DataFrame:
+    """Valid rows (exact repeats once) of a registered table or view, after
+    checking its column names and types against the bar schema."""
     bars = spark.read.table(view_name)
     check_bar_schema(bars)
     return distinct_valid_rows(bars)
 
 
+def view_bar_ingest(spark: SparkSession, base_dir: str, view_name: str = "market_bars") -> DataFrame:
+    """Register the stored bar table as a view and ingest it by name."""
+    read_table(spark, base_dir, "market_bars").createOrReplaceTempView(view_name)
+    return bars_from_view(spark, view_name)
+
+
 VIEW_BAR_INGEST_SQL = PARQUET_BAR_INGEST_SQL
 
 

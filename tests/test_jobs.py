@@ -261,3 +261,15 @@ def test_canonical_export_positions(spark, sf001, tmp_path):
     assert list(out["position"]) == list(range(len(out)))
     keys = list(zip(out["symbol"], out["event_ts"]))
     assert keys == sorted(keys)
+
+
+def test_view_with_broken_schema_is_rejected(spark, sf001):
+    from barwright.sources.files import read_table as read
+    (read(spark, sf001, "market_bars").withColumn("volume", F.col("volume").cast("double"))
+     .createOrReplaceTempView("bars_with_float_volume"))
+    with pytest.raises(ValueError, match="volume must be integer"):
+        ingest.bars_from_view(spark, "bars_with_float_volume")
+    (read(spark, sf001, "market_bars").withColumnRenamed("close", "Close")
+     .createOrReplaceTempView("bars_with_renamed_close"))
+    with pytest.raises(ValueError, match=r"Missing required columns: \['close'\]"):
+        ingest.bars_from_view(spark, "bars_with_renamed_close")
