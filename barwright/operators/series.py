@@ -10,9 +10,12 @@ per (key, chunk), and recomputes only the rows whose frames cross a chunk
 boundary, on a small frame holding the first and last rows of every chunk.
 Either way the result equals an unchunked window over the whole key.
 
-Chunked plan shape: the per-key extents (broadcast when their row count is
-within bounds), one hash exchange on (key, chunk) shared by the main rows
-and the boundary rows, and one small exchange on key for the boundary rows.
+Chunk widths follow each key's average density; a chunk that still holds
+more than twice the target (rows bunched in time) is split again by its own
+density.  Chunked plan shape: the per-key extents (broadcast when their row
+count is within bounds), a per-chunk count, one hash exchange on
+(key, chunk) shared by the main rows and the boundary rows, and one small
+exchange on key for the boundary rows.
 """
 
 from __future__ import annotations
@@ -59,6 +62,43 @@ def key_extents(df: DataFrame, key: str, order_num: Column, rows_per_chunk: int)
             .withColumn(_LAST, F.floor((F.col(_HI) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
 
 
+# Sub-chunk slots per coarse chunk; chunk ids stay ordered along the key.
+_SUB_SLOTS = 1 << 32
+
+
+def _split_dense_chunks(coarse: DataFrame, key: str, rows_per_chunk: int,
+                        small_keys: bool, small_chunks: bool) -> DataFrame:
+    """Split chunks holding more than twice the target rows by their own
+    density, for keys whose rows bunch up in part of their time span.
+
+    Chunk ids become coarse * 2^32 + sub, which keeps them ordered along the
+    key, and each key's last chunk id is recomputed.  The plan is one row
+    per coarse chunk; nothing changes when no chunk is over-full.
+    """
+    span = (F.col("_s_chi") - F.col("_s_clo") + F.lit(1)).cast("double")
+    sub_width = F.when(F.col("_s_cn") > 2 * rows_per_chunk, F.greatest(
+        F.lit(1), F.ceil(span / F.col("_s_cn") * F.lit(float(rows_per_chunk))))).cast("long")
+    plan = (coarse.groupBy(key, _CHUNK)
+            .agg(F.count(F.lit(1)).alias("_s_cn"), F.min(_ORD).alias("_s_clo"),
+                 F.max(_ORD).alias("_s_chi"))
+            .withColumn("_s_subw", sub_width)
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    if plan.where(F.col("_s_subw").isNotNull()).count() == 0:
+        plan.unpersist()
+        return coarse
+    dense = plan.where(F.col("_s_subw").isNotNull()).select(key, _CHUNK, "_s_clo", "_s_subw")
+    last_sub = F.coalesce(F.floor((F.col("_s_chi") - F.col("_s_clo")) / F.col("_s_subw")),
+                          F.lit(0))
+    lasts = plan.groupBy(key).agg(
+        F.max(F.col(_CHUNK) * F.lit(_SUB_SLOTS) + last_sub).cast("long").alias("_s_newlast"))
+    sub = F.coalesce(F.floor((F.col(_ORD) - F.col("_s_clo")) / F.col("_s_subw")), F.lit(0))
+    return (coarse.join(F.broadcast(dense) if small_chunks else dense, [key, _CHUNK], "left")
+            .withColumn(_CHUNK, (F.col(_CHUNK) * F.lit(_SUB_SLOTS) + sub).cast("long"))
+            .drop("_s_clo", "_s_subw")
+            .join(F.broadcast(lasts) if small_keys else lasts, key)
+            .withColumn(_LAST, F.col("_s_newlast")).drop("_s_newlast"))
+
+
 def _first_of_ties(df: DataFrame, window: WindowSpec, order: Sequence[str]) -> DataFrame:
     """Keep the first row of each run of equal ``order`` values in ``window``
     (which orders by ``order`` and then the tie-breakers)."""
@@ -111,8 +151,10 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
         return out.select(*base_cols, *out_names, *extra)
 
     side = F.broadcast(extents) if sizes["keys"] <= limit else extents
-    chunked = (keyed.join(side, key).drop(_N)
-               .withColumn(_CHUNK, F.floor((F.col(_ORD) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
+    coarse = (keyed.join(side, key).drop(_N)
+              .withColumn(_CHUNK, F.floor((F.col(_ORD) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
+    chunked = _split_dense_chunks(coarse, key, rows_per_chunk, sizes["keys"] <= limit,
+                                  (sizes["chunks"] or 0) <= limit)
     if dedupe:
         chunked = _first_of_ties(chunked, Window.partitionBy(key, _CHUNK).orderBy(*tie_order),
                                  order)
