@@ -10,7 +10,7 @@ from barwright.session import checkpointed
 from barwright.functions.rules import bar_row_valid, first_failed_bar_rule
 from barwright.functions.series import next_value
 from barwright.functions.timeutil import instant_micros, ntz_micros
-from barwright.operators.contracts import _previous_row_checks
+from barwright.operators.contracts import rows_sorting_before_previous
 from barwright.operators.resolve import bar_series, distinct_valid_rows, resolved_bars
 from barwright.operators.series import series_columns
 from barwright.schemas import BAR_COLUMNS, SNAPSHOT_KEY
@@ -41,7 +41,7 @@ def order_audit(rows: DataFrame) -> DataFrame:
     """
     keyed = rows.where(F.col("symbol").isNotNull())
     timed = keyed.where(F.col("event_ts").isNotNull())
-    out_of_order = (_previous_row_checks(timed, ["symbol"], [POSITION], ["event_ts"])
+    out_of_order = (rows_sorting_before_previous(timed, ["symbol"], [POSITION], ["event_ts"])
                     .withColumnRenamed("_c_before", "out_of_order"))
     summary = keyed.groupBy("symbol").agg(
         F.count(F.col("event_ts")).alias("n_rows"),

@@ -111,7 +111,7 @@ def column_types(df: DataFrame) -> dict[str, DataType]:
     return {f.name: f.dataType for f in df.schema.fields}
 
 
-def _py_list(names: list[str]) -> str:
+def python_list_text(names: list[str]) -> str:
     return "[" + ", ".join(repr(n) for n in names) + "]"
 
 
@@ -130,7 +130,7 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def _previous_row_checks(rows: DataFrame, key_cols: list[str], order_cols: list[str],
+def rows_sorting_before_previous(rows: DataFrame, key_cols: list[str], order_cols: list[str],
                          compare_cols: list[str]) -> DataFrame:
     """Per group, count rows whose ``compare_cols`` sort before the previous
     row's (by ``POSITION``) within ``key_cols``."""
@@ -197,10 +197,10 @@ def _bar_counts(bars: DataFrame, types: dict[str, DataType]) -> DataFrame:
         counts = counts.join(dup, GROUP, "left")
         if POSITION in types:
             keyed = g.where(F.col("event_ts").isNotNull() & F.col("symbol").isNotNull())
-            in_symbol = (_previous_row_checks(keyed, [GROUP, "symbol"], [POSITION],
+            in_symbol = (rows_sorting_before_previous(keyed, [GROUP, "symbol"], [POSITION],
                                               ["event_ts"])
                          .groupBy(GROUP).agg(F.sum("_c_before").alias("B10__")))
-            whole = (_previous_row_checks(keyed, [GROUP], [POSITION],
+            whole = (rows_sorting_before_previous(keyed, [GROUP], [POSITION],
                                           ["symbol", "event_ts"])
                      .withColumnRenamed("_c_before", "B13__"))
             counts = counts.join(in_symbol, GROUP, "left").join(whole, GROUP, "left")
@@ -220,7 +220,7 @@ def _bar_rules(types: dict[str, DataType], counts_cols: set[str]) -> list[Rule]:
 
     missing = [c for c in BAR_COLUMNS if c not in types]
     rules: list[Rule] = []
-    b1 = BAR_MESSAGES["B1"].format(missing=_py_list(missing))
+    b1 = BAR_MESSAGES["B1"].format(missing=python_list_text(missing))
     rules += [Rule("B1", c, flag(c in missing), b1) for c in BAR_COLUMNS]
     rules += [Rule("B2", c, value(f"B2__{c}"), BAR_MESSAGES["B2"]) for c in BAR_COLUMNS]
     rules += [Rule("B3", c, flag(c in types and not is_timestamp_type(types[c])),
@@ -329,7 +329,7 @@ def _snapshot_counts(df: DataFrame, types: dict[str, DataType], group_cols: list
         counts = counts.join(dup, keys, "left")
     if "symbol" in types and "event_ts" in types and POSITION in types:
         keyed = g.where(F.col("symbol").isNotNull() & F.col("event_ts").isNotNull())
-        order = (_previous_row_checks(keyed, keys, [POSITION], ["symbol", "event_ts"])
+        order = (rows_sorting_before_previous(keyed, keys, [POSITION], ["symbol", "event_ts"])
                  .withColumnRenamed("_c_before", "C7__"))
         counts = counts.join(order, keys, "left")
     return counts
@@ -354,7 +354,7 @@ def _snapshot_rules(types: dict[str, DataType], counts_cols: set[str],
 
     missing = [c for c in SNAPSHOT_META_COLUMNS if c not in types]
     rules: list[Rule] = []
-    c1 = SNAPSHOT_MESSAGES["C1"].format(missing=_py_list(missing))
+    c1 = SNAPSHOT_MESSAGES["C1"].format(missing=python_list_text(missing))
     rules += [Rule("C1", c, flag(c in missing), c1) for c in SNAPSHOT_META_COLUMNS]
     # C2 names every metadata column holding a null, in column order.
     null_cols = F.array_compact(F.array(*[
@@ -451,7 +451,7 @@ def check_snapshot_stamp(version: str, generated_at: dt.datetime) -> None:
     if version.strip() == "":
         raise ValueError(SNAPSHOT_MESSAGES["C6"].format(c="feature_set_version"))
     if generated_at is None:
-        raise ValueError(SNAPSHOT_MESSAGES["C2"].format(nulls=_py_list(["generated_at"])))
+        raise ValueError(SNAPSHOT_MESSAGES["C2"].format(nulls=python_list_text(["generated_at"])))
 
 
 def check_snapshot_schema(df: DataFrame) -> None:
@@ -459,7 +459,7 @@ def check_snapshot_schema(df: DataFrame) -> None:
     types = column_types(df)
     missing = [c for c in SNAPSHOT_META_COLUMNS if c not in types]
     if missing:
-        raise ValueError(SNAPSHOT_MESSAGES["C1"].format(missing=_py_list(missing)))
+        raise ValueError(SNAPSHOT_MESSAGES["C1"].format(missing=python_list_text(missing)))
     for c in SNAPSHOT_TIME_COLUMNS:
         if not is_timestamp_type(types[c]):
             raise ValueError(SNAPSHOT_MESSAGES["C4"].format(c=c))

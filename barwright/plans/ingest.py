@@ -45,7 +45,7 @@ def check_bar_schema(df: DataFrame) -> None:
     types = contracts.column_types(df)
     missing = [c for c in BAR_COLUMNS if c not in types]
     if missing:
-        raise ValueError(contracts.BAR_MESSAGES["B1"].format(missing=contracts._py_list(missing)))
+        raise ValueError(contracts.BAR_MESSAGES["B1"].format(missing=contracts.python_list_text(missing)))
     for c in ("event_ts", "ingested_at"):
         if not contracts.is_timestamp_type(types[c]):
             raise ValueError(contracts.BAR_MESSAGES["B3"].format(c=c))
