@@ -13,6 +13,7 @@ and re-runs of a stream batch harmless.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,8 +136,8 @@ class IncrementalSnapshotJob:
     def report_unlisted(self) -> str:
         """Write the bars whose snapshot id the manifest does not list."""
         listed = self.manifest.select("snapshot_id").distinct()
-        path = self.root + "/unlisted_bars"
-        self.bars_in.join(listed, "snapshot_id", "left_anti").write.mode("overwrite").parquet(path)
+        path = f"{self.root}/unlisted_bars/run={uuid.uuid4().hex}"
+        self.bars_in.join(listed, "snapshot_id", "left_anti").write.parquet(path)
         return path
 
     def run(self, max_snapshots: int = 1) -> list[str]:

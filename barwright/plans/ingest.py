@@ -66,8 +66,8 @@ def ingest_bars(bars: DataFrame, out_dir: str) -> tuple[str, str]:
     """Write valid rows (exact repeats once) to ``out_dir/curated`` and
     rejects with their first failing rule to ``out_dir/quarantine``."""
     curated, quarantine = out_dir + "/curated", out_dir + "/quarantine"
-    distinct_valid_rows(bars).write.mode("overwrite").parquet(curated)
-    audits.quarantine_rows(bars).write.mode("overwrite").parquet(quarantine)
+    distinct_valid_rows(bars).write.parquet(curated)
+    audits.quarantine_rows(bars).write.parquet(quarantine)
     return curated, quarantine
 
 
@@ -108,12 +108,12 @@ def ingest_csv_exports(lines: DataFrame, out_dir: str) -> str:
     (report.where(~F.col("loadable"))
      .select("export_file", F.concat(F.lit("missing required columns: "),
                                      F.array_join("missing", ", ")).alias("reason"))
-     .write.mode("overwrite").parquet(out_dir + "/rejected_files"))
+     .write.parquet(out_dir + "/rejected_files"))
     # Parse once; both outputs read the checkpointed result.
     parsed = checkpointed(csv_lines.parsed_lines(lines))
-    csv_lines.rejected_from(parsed).write.mode("overwrite").parquet(out_dir + "/rejected_lines")
+    csv_lines.rejected_from(parsed).write.parquet(out_dir + "/rejected_lines")
     accepted = out_dir + "/bars"
-    csv_lines.accepted_from(parsed).write.mode("overwrite").parquet(accepted)
+    csv_lines.accepted_from(parsed).write.parquet(accepted)
     return accepted
 
 
@@ -182,7 +182,7 @@ def canonical_sort_export(spark: SparkSession, base_dir: str, out_dir: str | Non
     from barwright.sources.files import with_file_position
     out = out_dir or run_dir(spark, "canonical_sort_export")
     (resolved_bars(read_table(spark, base_dir, "market_bars"))
-     .orderBy("symbol", "event_ts").write.mode("overwrite").parquet(out))
+     .orderBy("symbol", "event_ts").write.parquet(out))
     back = with_file_position(spark.read.schema(BAR_SCHEMA).parquet(out))
     return back.select(*BAR_COLUMNS, "position")
 

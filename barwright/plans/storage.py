@@ -1,16 +1,18 @@
 """Versioned Parquet tables with a commit log, written through Spark only.
 
-Each commit writes the full table to a new ``v=<n>`` folder and then appends
-one line to ``_commits``; readers take the newest committed version, so a
-job stopped mid-write leaves the previous version current and a rerun
-replaces the unfinished folder.  The same log records which inputs (for
-example delivered snapshots or stream batches) a commit folded in, which is
-what lets a job resume without repeating work.
+Each commit writes the full table to a fresh folder ``v=<n>-<attempt>`` and
+then appends one line naming it to ``_commits``; readers take the newest
+committed version, so a job stopped mid-write leaves the previous version
+current, and a rerun writes a new folder instead of replacing anything.
+The same log records which inputs (for example delivered snapshots or
+stream batches) a commit folded in, which is what lets a job resume without
+repeating work.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 COMMIT_SCHEMA = StructType([
     StructField("version", LongType()),
     StructField("inputs", StringType()),
+    StructField("folder", StringType()),
 ])
 
 
@@ -54,19 +57,24 @@ class VersionedTable:
         return out
 
     def read(self) -> DataFrame | None:
-        version = self.latest_version()
-        if version is None:
+        log = self._log()
+        if log is None:
+            return None
+        latest = log.orderBy(F.col("version").desc()).select("folder").first()
+        if latest is None:
             return None
         reader = self.spark.read.schema(self.schema) if self.schema is not None else self.spark.read
-        return reader.parquet(f"{self.path}/v={version:08d}")
+        return reader.parquet(f"{self.path}/{latest['folder']}")
 
     def commit(self, df: DataFrame, inputs: list[str] | None = None,
                partition_by: list[str] | None = None) -> int:
         version = (self.latest_version() or 0) + 1
-        writer = df.write.mode("overwrite")
+        folder = f"v={version:08d}-{uuid.uuid4().hex}"
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/v={version:08d}")
-        entry = self.spark.createDataFrame([(version, json.dumps(inputs or []))], COMMIT_SCHEMA)
+        writer.parquet(f"{self.path}/{folder}")
+        entry = self.spark.createDataFrame([(version, json.dumps(inputs or []), folder)],
+                                           COMMIT_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.path + "/_commits")
         return version

@@ -12,6 +12,7 @@ it left off.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,29 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def _quarantine(batch: DataFrame, root: str, batch_id: int) -> None:
-    (audits.quarantine_rows(batch).write.mode("overwrite")
-     .parquet(f"{root}/quarantine/batch={batch_id:010d}"))
+def _quarantine(batch: DataFrame, root: str, batch_id: int) -> str:
+    """Write a batch's rejects to a fresh attempt folder; the batch's commit
+    names it, so a replay after a stop adds no duplicate rows."""
+    folder = f"quarantine/batch={batch_id:010d}-{uuid.uuid4().hex}"
+    audits.quarantine_rows(batch).write.parquet(f"{root}/{folder}")
+    return folder
+
+
+def _fold_with_quarantine(series: CuratedSeries, batch: DataFrame, root: str,
+                          batch_id: int) -> None:
+    key = f"batch-{batch_id}"
+    if key in series.done():
+        return
+    folder = _quarantine(batch, root, batch_id)
+    series.fold(batch, [key, folder])
+
+
+def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows of every committed batch of a stream folder."""
+    from barwright.plans.storage import VersionedTable
+    folders = [i for i in VersionedTable(spark, root + "/derived").committed_inputs()
+               if i.startswith("quarantine/")]
+    return spark.read.parquet(*[f"{root}/{f}" for f in folders])
 
 
 def maintain_curated_bars(spark: SparkSession, stream: DataFrame, root: str) -> CuratedSeries:
@@ -54,8 +75,7 @@ def maintain_curated_bars(spark: SparkSession, stream: DataFrame, root: str) ->
                            derived_schema=BAR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, root, batch_id)
-        series.fold(batch, f"batch-{batch_id}")
+        _fold_with_quarantine(series, batch, root, batch_id)
 
     run_stream(stream, handle, root + "/_stream")
     return series
@@ -70,8 +90,7 @@ def maintain_features(spark: SparkSession, stream: DataFrame, root: str,
         looks_ahead=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, root, batch_id)
-        series.fold(batch, f"batch-{batch_id}")
+        _fold_with_quarantine(series, batch, root, batch_id)
 
     run_stream(stream, handle, root + "/_stream")
     return series
@@ -84,8 +103,7 @@ def maintain_labels(spark: SparkSession, stream: DataFrame, root: str) -> Curate
         looks_ahead=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _quarantine(batch, root, batch_id)
-        series.fold(batch, f"batch-{batch_id}")
+        _fold_with_quarantine(series, batch, root, batch_id)
 
     run_stream(stream, handle, root + "/_stream")
     return series

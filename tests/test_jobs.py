@@ -57,9 +57,9 @@ def test_stream_in_batches_with_a_restart(spark, sf001, tmp_path, kind):
         expected = lab.labels_from_returns(
             lab.next_bar_returns(read_table(spark, sf001, "market_bars"))).toPandas()
     assert_same_rows(result[list(expected.columns)], expected)
-    assert len(series.done()) == 4
+    assert len([i for i in series.done() if i.startswith("batch-")]) == 4
     from barwright.plans import quality
-    quarantined = spark.read.parquet(root + "/quarantine").count()
+    quarantined = streaming.quarantined_rows(spark, root).count()
     assert quarantined == quality.bar_quarantine(spark, sf001).count()
 
 
@@ -257,7 +257,7 @@ def test_snapshot_job_replaces_only_its_partitions(spark, sf001, tmp_path):
 
 
 def test_canonical_export_positions(spark, sf001, tmp_path):
-    out = ingest.canonical_sort_export(spark, sf001, str(tmp_path)).orderBy("position").toPandas()
+    out = ingest.canonical_sort_export(spark, sf001, str(tmp_path / "export")).orderBy("position").toPandas()
     assert list(out["position"]) == list(range(len(out)))
     keys = list(zip(out["symbol"], out["event_ts"]))
     assert keys == sorted(keys)
