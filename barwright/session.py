@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,11 +60,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder under the shared folder for one run of ``job``."""
-    base = shared_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    return os.path.join(base, "barwright", job, uuid.uuid4().hex)
+    """A new folder under the shared folder for one run of ``job``.  The
+    configured address keeps its scheme, so it names the same file system on
+    every machine."""
+    return f"{shared_dir(spark).rstrip('/')}/barwright/{job}/{uuid.uuid4().hex}"
+
+
+def saved(df, job: str):
+    """Write ``df`` as Parquet in the shared folder and read it back: later
+    steps start from the files, whatever executors are lost."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def checkpointed(df):
