@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import fingerprints, licences, mixing, secrets, shards
+from barwright.llm import (decontaminate, fingerprints, licences, mixing, near_duplicates, quality, secrets,
+                           shards)
 from barwright.llm.words import small, word_count
 from barwright.session import saved
 
@@ -112,3 +113,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.with_copies(sized, small(plan, 256)).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
         "source", "copies")
+
+
+def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted texts, its language's
+    limit, and whether it is kept."""
+    docs = _documents(spark, folder, "doc_id", "text", "lang")
+    return quality.judge(docs, trusted_ids(spark, folder)).drop("text")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a passage of a benchmark item, with the item."""
+    return decontaminate.find_passages(_documents(spark, folder, "doc_id", "text"),
+                                       spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their 4-word shingles, directly or
+    through others; a group's id is its smallest document id."""
+    linked = near_duplicates.link_sets(_documents(spark, folder, "doc_id", "text"), words=4, percent=85)
+    return near_duplicates.with_component_ids(linked)
