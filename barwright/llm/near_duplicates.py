@@ -7,9 +7,9 @@ size band is therefore cut into more blocks than that: some blocks of a linked
 pair are equal, and a join on blocks finds every linked pair.
 
 Copies and near copies come in large groups.  Equal sets are joined as one; in a
-block that many sets share, each is first compared with the best connected one,
-and only sets which that leaves in different components are compared with each
-other, by whole sketches.
+block that many sets share, each is first compared with the best connected one.
+Only sets that are then still in different components are compared with each
+other, by whole sketches, and the few pairs that may be linked by their contents.
 """
 
 from __future__ import annotations
@@ -20,13 +20,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from xxhash import xxh3_64_intdigest
 
 from barwright.llm.components import components
 from barwright.llm.words import WordHashes, mixed, shingles, small
 from barwright.session import saved
 
-_BLOCK_BITS = 256  # bits of one block of a sketch
+_BLOCK_BITS = 1 << 24  # bits of one block of a sketch
 _SKETCH_LONGS = 16  # longs of a whole sketch
 _ROWS = 500_000  # block rows handed over at once
 _GROUP = 1000  # sets compared with each other in one task
@@ -46,12 +47,12 @@ def size_bands(percent: int, largest: int) -> list[int]:
 
 def block_counts(last_size: int, percent: int) -> tuple[int, int]:
     """Number of blocks for pairs whose smaller set has up to ``last_size``
-    shingles, and how many of the equal ones may hold less than two shingles.
+    shingles, and how many of the equal ones may hold less than three shingles.
 
     The smaller set a and the union u have ``100 a >= percent u``, so at most
     ``a (100 - percent) / percent`` shingles are unshared."""
     unshared = last_size * (100 - percent) // percent
-    spare = 1 + unshared // 16
+    spare = 1 + unshared // 3
     return unshared + 1 + spare, spare
 
 
@@ -68,21 +69,42 @@ def block_keys(found: np.ndarray, percent: int, starts: list[int]) -> np.ndarray
         parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(flips)])
         begins = np.concatenate([[0], ends[:-1]])
         filled = ends - begins
-        # Blocks with one shingle or none are equal by chance.  A linked pair has
-        # more equal blocks than `spare`, so they count only for sets with more.
-        chosen = np.arange(blocks) if (filled < 2).sum() > spare else np.flatnonzero(filled > 1)
+        # Blocks with few shingles are equal by chance or for a common phrase.  A
+        # linked pair has more equal blocks than `spare`, so it needs them only if
+        # a set has more than that.
+        chosen = np.arange(blocks) if (filled < 3).sum() > spare else np.flatnonzero(filled > 2)
         place = mixed(np.uint64(level << 40) + chosen.astype(np.uint64))
         keys.append(mixed((parity[ends] ^ parity[begins])[chosen] + place))
     return np.concatenate(keys).view(np.int64)
 
 
-def whole_sketch(found: np.ndarray) -> np.ndarray:
-    """A sketch of ``_SKETCH_LONGS`` longs over the whole set."""
-    bit = (found >> np.uint64(8)) % np.uint64(64 * _SKETCH_LONGS)
-    odd = np.bincount(bit.astype(np.int64), minlength=64 * _SKETCH_LONGS) & 1
+def whole_sketch(found: np.ndarray, longs: int = _SKETCH_LONGS) -> np.ndarray:
+    """A sketch of ``longs`` longs over the whole set."""
+    bit = (found >> np.uint64(8)) % np.uint64(64 * longs)
+    odd = np.bincount(bit.astype(np.int64), minlength=64 * longs) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def long_sketch(found: np.ndarray) -> np.ndarray | None:
+    """A sketch with two bits or more for each shingle, for sets that fill the
+    usual one."""
+    longs = 1 << max(0, (len(found) - 1) // 32).bit_length()
+    return whole_sketch(found, longs) if longs > _SKETCH_LONGS else None
+
+
+@F.pandas_udf(LongType())
+def _bits_apart(x: pd.Series, y: pd.Series) -> pd.Series:
+    """Bits in which two long sketches differ, once the longer one is folded to
+    the length of the other; 0 if one is null."""
+    def apart(a: np.ndarray | None, b: np.ndarray | None) -> int:
+        if a is None or b is None:
+            return 0
+        size = min(len(a), len(b))
+        a, b = (np.bitwise_xor.reduce(np.asarray(v).reshape(-1, size), 0) for v in (a, b))
+        return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+    return pd.Series([apart(a, b) for a, b in zip(x, y)], dtype="int64")
+
+
 def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component`` for each row of ``docs`` (``doc_id,
     text``).
@@ -104,29 +126,34 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             found = [shingles(hashes.of(t), words) for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"],
                                 "n_shingles": [len(f) for f in found],
-                                "set_id": pd.array([_set_id(f) for f in found], "Int64")})
+                                "set_id": pd.array([_set_id(f) for f in found], "Int64"),
+                                "sketch": [whole_sketch(f) for f in found],
+                                "long_sketch": [long_sketch(f) for f in found]})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     measured = saved(
         numbered.withColumn("doc_id", F.col("doc_id").cast("string"))
-        .mapInPandas(measure, "doc_id string, text_id long, n_shingles long, set_id long")
+        .mapInPandas(measure, "doc_id string, text_id long, n_shingles long, set_id long, "
+                          "sketch array<long>, long_sketch array<long>")
         .withColumn("doc_id", F.col("doc_id").cast(id_type)), "sets")
     starts = size_bands(percent, measured.agg(F.max("n_shingles")).first()[0] or 1)
     starts.append(starts[-1] * 100 // percent + 1)
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Block keys of each set.  Among the rows handed over together, only
-        one set per key is sent on to meet others (``hub`` is null); the rest
-        name it as their hub."""
+        one set per block is sent on to meet others; the rest name it as their
+        ``hub``, with the ``block``, and travel under a key of their own."""
         hashes, keys, sets, seen, held = WordHashes(), [], [], set(), 0
 
         def rows() -> pd.DataFrame:
             key, owner = np.concatenate(keys), np.concatenate(sets)
-            order = np.lexsort((owner, key))
-            key, owner = key[order], owner[order]
-            first = np.concatenate([[True], key[1:] != key[:-1]])
-            hub = owner[np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-            return pd.DataFrame({"key": key, "set_id": owner, "hub": pd.arrays.IntegerArray(hub, first)})
+            order = np.argsort(key, kind="stable")
+            first = np.concatenate([[True], key[order][1:] != key[order][:-1]])
+            hub, alone = np.empty_like(owner), np.empty(len(key), bool)
+            hub[order] = owner[order][np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
+            alone[order] = first
+            return pd.DataFrame({"key": np.where(alone, key, (key ^ owner) * 31), "set_id": owner,
+                                 "hub": pd.arrays.IntegerArray(hub, alone), "block": pd.arrays.IntegerArray(key, alone)})
 
         for batch in batches:
             for text in batch["text"]:
@@ -144,13 +171,12 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
         if held:
             yield rows()
 
-    sent = texts.select("text").mapInPandas(blocks, "key long, set_id long, hub long")
-    meeting = F.coalesce(F.when(F.col("hub").isNull(), F.col("key")), F.xxhash64("key", "set_id"))
-    together = Window.partitionBy("meeting")
-    shared = (sent.withColumn("meeting", meeting)
-              .withColumn("low", F.min("set_id").over(together)).withColumn("high", F.max("set_id").over(together))
+    sent = texts.select("text").mapInPandas(blocks, "key long, set_id long, hub long, block long")
+    together = Window.partitionBy("key")
+    shared = (sent.withColumn("low", F.min("set_id").over(together)).withColumn("high", F.max("set_id").over(together))
               .filter((F.col("low") != F.col("high")) | F.col("hub").isNotNull())
-              .select("key", F.explode(F.array_distinct(F.array("set_id", F.coalesce("hub", "set_id")))).alias("set_id")))
+              .select(F.coalesce("block", "key").alias("key"),
+                      F.explode(F.array_distinct(F.array("set_id", F.coalesce("hub", "set_id")))).alias("set_id")))
     members = saved(shared.distinct(), "members")
 
     # In each block, the set that shares most blocks with most others is the hub.
@@ -158,74 +184,97 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     standing = members.join(crowd, "key").groupBy("set_id").agg(F.sum("crowd").alias("standing"))
     hubs = (members.join(standing, "set_id").groupBy("key")
             .agg(F.max(F.struct("standing", "set_id")).alias("top"), F.count("*").alias("crowd"))
-            .select("key", F.col("top.set_id").alias("hub"), "crowd"))
+            .select("key", F.col("top.set_id").alias("hub"), F.col("top.standing").alias("standing"), "crowd"))
     members = saved(members.join(hubs, "key"), "members")
-    pairs = members.filter("set_id <> hub").select(
-        F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b")).distinct()
-
-    wanted = (members.select("set_id").distinct().join(measured, "set_id")
-              .groupBy("set_id").agg(F.min("text_id").alias("text_id")).select("text_id"))
+    sketches = saved(measured.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch"), F.first("n_shingles").alias("size"), F.min("text_id").alias("text_id")), "sketches")
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             found = [shingles(hashes.of(t), words) for t in batch["text"]]
-            yield pd.DataFrame({"set_id": [_set_id(f) for f in found], "sketch": [whole_sketch(f) for f in found],
-                                "shingles": [f.view(np.int64) for f in found]})
-
-    sets = saved(numbered.join(small(wanted.distinct(), 16), "text_id", "left_semi").select("text")
-                 .mapInPandas(contents, "set_id long, sketch array<long>, shingles array<long>")
-                 .dropDuplicates(["set_id"]), "contents")
+            yield pd.DataFrame({"set_id": [_set_id(f) for f in found], "shingles": [f.view(np.int64) for f in found]})
 
     def linked(candidates: DataFrame) -> DataFrame:
+        """The candidate pairs whose sets are linked, by their whole contents."""
+        wanted = candidates.select("a").union(candidates.select("b")).distinct().join(
+            sketches, F.col("a") == F.col("set_id")).select("text_id").distinct()
+        sets = saved(numbered.join(small(saved(wanted, "wanted"), 16), "text_id", "left_semi").select("text")
+                     .mapInPandas(contents, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "contents")
+
         def side(name: str) -> DataFrame:
             return sets.select(F.col("set_id").alias(name), F.col("shingles").alias(f"in_{name}"))
 
         both = F.size(F.array_intersect("in_a", "in_b"))
         union = F.size("in_a") + F.size("in_b") - both
-        return (candidates.join(side("a"), "a").join(side("b"), "b")
-                .filter(100 * both >= percent * union).select("a", "b"))
-
-    links = saved(linked(pairs), "linked")
+        return saved(candidates.join(side("a"), "a").join(side("b"), "b")
+                     .filter(100 * both >= percent * union).select("a", "b"), "linked")
+
+    def side(name: str) -> DataFrame:
+        return sketches.select(F.col("set_id").alias(name), _sketched().alias(f"of_{name}"),
+                               F.col("long_sketch").alias(f"long_{name}"))
+
+    def near(pairs: DataFrame) -> DataFrame:
+        """The pairs whose sketches allow a link."""
+        allowed = (F.col("of_a.size") + F.col("of_b.size")) * (100 - percent)
+        return saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+                     .join(side("a"), "a").join(side("b"), "b").filter(_may_link("of_a", "of_b", percent))
+                     .filter(_bits_apart("long_a", "long_b") * (100 + percent) <= allowed).select("a", "b"), "near")
+
+    # First every set meets its best connected hub only; most groups are joined
+    # by that.  Then all that is still apart is compared.
+    best = members.filter("set_id <> hub").groupBy("set_id").agg(F.max(F.struct("standing", "hub")).alias("best"))
+    met = near(best.select(F.col("set_id").alias("a"), F.col("best.hub").alias("b")))
+    links = linked(met)
     joined = components(links)
-    more = saved(linked(_unmet_pairs(members, joined, sets, percent)), "linked")
-    if not more.isEmpty():
-        joined = components(links.union(more))
+    component = joined.select(F.col("node").alias("b"), F.col("component").alias("component_b"))
+    placed = members.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id"))
+    hub_pairs = (placed.filter("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b"), "component")
+                 .distinct().join(component, "b", "left")
+                 .filter(F.col("component") != F.coalesce("component_b", "b")).select("a", "b"))
+    apart = saved(near(hub_pairs.union(_unmet_pairs(placed, sketches, percent))).join(met, ["a", "b"], "left_anti"), "near")
+    if not apart.isEmpty():
+        joined = components(links.union(linked(apart)))
     return (measured.join(small(joined.withColumnRenamed("node", "set_id"), 24), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
 
 
-def _unmet_pairs(members: DataFrame, joined: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sketched() -> Column:
+    """Size and sketch of a set, as fields of a struct."""
+    return F.struct("size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_LONGS)])
+
+
+def _may_link(x: str, y: str, percent: int) -> Column:
+    """Whether two sketches differ in few enough bits for a link."""
+    apart = sum((F.bit_count(F.col(f"{x}.s{i}").bitwiseXOR(F.col(f"{y}.s{i}"))) for i in range(1, _SKETCH_LONGS)),
+                F.bit_count(F.col(f"{x}.s0").bitwiseXOR(F.col(f"{y}.s0"))))
+    return apart * (100 + percent) <= (F.col(f"{x}.size") + F.col(f"{y}.size")) * (100 - percent)
+
+
+def _unmet_pairs(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a block, are in different components, and have
-    sketches near enough for a link.  Their hub, which all have met, is left
-    out.  A large block is compared in groups of sets, one pair of groups at a
+    sketches near enough for a link.  Pairs with the block's hub are left out.  A large block is compared in groups of sets, one pair of groups at a
     time."""
-    placed = (members.filter("crowd > 2 AND set_id <> hub")
-              .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+    placed = placed.filter("crowd > 2 AND set_id <> hub")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .filter("low <> high").select("key")
-    sketches = sets.select("set_id", "sketch", F.size("shingles").alias("size"))
     placed = placed.join(split, "key", "left_semi").join(sketches, "set_id")
     groups = F.ceil(F.col("crowd") / _GROUP).cast("int")
     own = F.pmod(F.xxhash64("set_id"), groups).cast("int")
 
     def side(name: str, other_first: bool) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), groups - 1)).alias("other")
-        rows = placed.select("key", own.alias("own"), every, F.struct(
-            "set_id", "component", "size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_LONGS)]).alias(name))
+        rows = placed.select("key", own.alias("own"), every,
+                             "set_id", "component", _sketched().alias("sketched"))
         names = ("other", "own") if other_first else ("own", "other")
-        return rows.select("key", F.col(names[0]).alias("i"), F.col(names[1]).alias("j"), name)
-
-    def field(name: str, of: str) -> Column:
-        return F.col(f"{of}.{name}")
+        return rows.select("key", F.col(names[0]).alias("i"), F.col(names[1]).alias("j"),
+                           F.col("set_id").alias(name), F.col("component").alias(f"component_{name}"),
+                           F.col("sketched").alias(f"of_{name}"))
 
-    apart = sum((F.bit_count(field(f"s{i}", "x").bitwiseXOR(field(f"s{i}", "y"))) for i in range(1, _SKETCH_LONGS)),
-                F.bit_count(field("s0", "x").bitwiseXOR(field("s0", "y"))))
-    near = apart * (100 + percent) <= (field("size", "x") + field("size", "y")) * (100 - percent)
-    return (side("x", False).join(side("y", True), ["key", "i", "j"])
-            .filter((field("set_id", "x") < field("set_id", "y")) & (field("component", "x") != field("component", "y")) & near)
-            .select(field("set_id", "x").alias("a"), field("set_id", "y").alias("b")).distinct())
+    return (side("a", False).join(side("b", True), ["key", "i", "j"])
+            .filter((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+                    & _may_link("of_a", "of_b", percent)).select("a", "b").distinct())
 
 
 def with_component_ids(linked: DataFrame) -> DataFrame:
