@@ -94,14 +94,17 @@ def gram_scores(texts: DataFrame) -> DataFrame:
     lower = None
     for k, level in enumerate(reversed(levels), 1):
         context = Window.partitionBy("lang", F.shiftright("gram", _WIDTH))
-        spread = sum(F.col(f"d{d}") * F.count_if(F.col("n") == d if d < 3 else F.col("n") >= 3).over(context)
-                     for d in (1, 2, 3))
+        ranks = {d: F.count_if(F.col("n") == d if d < 3 else F.col("n") >= 3).over(context) for d in (1, 2, 3)}
+        level_discounts = small(saved(_discounts(level), "discounts"), 64)
         cut = F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, F.col("d1")).when(
             F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        total = F.sum("n").over(context)
-        level = level.join(_discounts(level), "lang").select(
+        spread = F.col("d1") * F.col("m1") + F.col("d2") * F.col("m2") + F.col("d3") * F.col("m3")
+        total = F.col("total")
+        level = (level.select("lang", "gram", "n", F.sum("n").over(context).alias("total"),
+                              *[rank.alias(f"m{d}") for d, rank in ranks.items()])
+                 .join(level_discounts, "lang").select(
             "lang", "gram", F.when(total > 0, (F.col("n") - cut) / total).otherwise(0.0).alias("own"),
-            F.when(total > 0, spread / total).otherwise(1.0).alias("rest"))
+            F.when(total > 0, spread / total).otherwise(1.0).alias("rest")))
         if lower is None:
             level = level.withColumn("below", F.lit(1 / (1 << _WIDTH)))
         else:
