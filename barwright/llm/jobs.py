@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import (decontaminate, fingerprints, licences, mixing, near_duplicates, quality, secrets,
-                           shards)
+from barwright.llm import (decontaminate, fingerprints, licences, mixing, near_duplicates, pages, quality,
+                           secrets, shards)
 from barwright.llm.words import small, word_count
 from barwright.session import saved
 
@@ -139,3 +139,10 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     through others; a group's id is its smallest document id."""
     linked = near_duplicates.link_sets(_documents(spark, folder, "doc_id", "text"), words=4, percent=85)
     return near_duplicates.with_component_ids(linked)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every stored web page."""
+    stored = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
+    return pages.extract_text(stored).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
