@@ -207,7 +207,7 @@ def restatement_diff(bars: DataFrame) -> DataFrame:
                             / F.lit(MICROS)).cast("long").alias("delay_seconds")))
 
 
-def restatement_chains(manifest: DataFrame, max_links: int | None = None) -> DataFrame:
+def restatement_chains(manifest: DataFrame) -> DataFrame:
     """Root and newest restatement of every manifest snapshot.
 
     Links run from ``snapshot_id`` to ``supersedes``.  Pointer jumping
@@ -225,7 +225,7 @@ def restatement_chains(manifest: DataFrame, max_links: int | None = None) -> Dat
         F.when(F.col("supersedes").isNull(), F.lit(0))
         .otherwise(F.lit(1)).alias("depth"),
         F.when(F.col("_id").isNotNull(), F.col("supersedes")).alias("jump"))
-    n = max_links if max_links is not None else manifest.count()
+    n = manifest.count()
     steps = max(1, (max(n, 1)).bit_length() + 1)
     for _ in range(steps):
         target = state.select(F.col("snapshot_id").alias("_t_id"), F.col("root").alias("_t_root"),

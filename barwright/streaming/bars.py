@@ -28,11 +28,11 @@ from barwright.session import run_dir
 
 def bar_stream(spark: SparkSession, folder: str, file_pattern: str = "market_bars*.parquet",
                files_per_batch: int = 1) -> DataFrame:
-    """Bar files under ``folder`` as a stream, taken in name order."""
+    """Bar tables under ``folder``, single files or folders of files, as a stream
+    that takes the oldest files first."""
     return (spark.readStream.schema(BAR_SCHEMA)
-            .option("pathGlobFilter", file_pattern)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder}/{file_pattern}"))
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],

@@ -27,22 +27,23 @@ def days(start: dt.datetime, n: int) -> list[dt.datetime]:
     return [start + dt.timedelta(days=i) for i in range(n)]
 
 
-def five_bar_sample() -> list[tuple]:
-    """The five-bar two-symbol sample: daily bars, ingested at 23:00 UTC."""
+def two_symbol_bars() -> list[tuple]:
+    """Three and two daily bars of two symbols."""
     d = dt.datetime
     return [
-        bar(d(2026, 1, 1), "AAPL", 100, 105, 99, 104, 1_000_000),
-        bar(d(2026, 1, 2), "AAPL", 104, 106, 101, 102, 1_200_000),
-        bar(d(2026, 1, 3), "AAPL", 102, 108, 101, 107, 1_300_000),
-        bar(d(2026, 1, 4), "MSFT", 200, 205, 198, 203, 900_000),
-        bar(d(2026, 1, 5), "MSFT", 203, 207, 201, 206, 950_000),
+        bar(d(2025, 3, 3), "KEVO.T1", 50, 53, 48, 50, 4000),
+        bar(d(2025, 3, 4), "KEVO.T1", 51, 52, 46, 47, 5000),
+        bar(d(2025, 3, 5), "KEVO.T1", 47, 55, 47, 54, 3500),
+        bar(d(2025, 3, 7), "SOLM.T1", 8, 9, 7.5, 8, 640),
+        bar(d(2025, 3, 10), "SOLM.T1", 8, 8.5, 6, 6.5, 800),
     ]
 
 
-def ramp(n: int = 12, symbol: str = "AAPL") -> list[tuple]:
-    """A rising ramp: close 100 + i, volume 1,000,000 + 10,000 i."""
-    out = []
-    for i, day in enumerate(days(dt.datetime(2026, 1, 1), n)):
-        c = 100 + i
-        out.append(bar(day, symbol, c - 1, c + 2, c - 2, c, 1_000_000 + 10_000 * i))
-    return out
+CLOSES = [40, 42, 41, 44, 45, 43, 46, 48, 47, 50, 49, 52, 54, 53, 55]
+VOLUMES = [700, 640, 810, 760, 905, 850, 720, 990, 1040, 880, 930, 1010, 1100, 970, 1060]
+
+
+def daily_bars(n: int = 12, symbol: str = "KEVO.T1") -> list[tuple]:
+    """The first ``n`` of fifteen bars from 2025-03-01 on; high and low are 3.5 apart."""
+    return [bar(day, symbol, c - 0.5, c + 1.5, c - 2, c, v)
+            for day, c, v in zip(days(dt.datetime(2025, 3, 1), n), CLOSES, VOLUMES)]

@@ -26,7 +26,7 @@ from barwright.functions.text import WHITESPACE
 from barwright.operators import contracts
 from barwright.plans import quality
 from barwright.schemas import BAR_COLUMNS, BAR_SCHEMA
-from tests.bars import bar, five_bar_sample
+from tests.bars import bar, two_symbol_bars
 
 UTC = dt.timezone.utc
 
@@ -57,7 +57,7 @@ def set_value(rows, row_index, name, value):
 
 
 def test_clean_sample_passes(spark):
-    assert verdict(with_position(spark, five_bar_sample(), BAR_SCHEMA)) == (True, None, None)
+    assert verdict(with_position(spark, two_symbol_bars(), BAR_SCHEMA)) == (True, None, None)
 
 
 def test_empty_table_passes_both_contracts(spark):
@@ -67,12 +67,12 @@ def test_empty_table_passes_both_contracts(spark):
 
 
 def test_missing_column(spark):
-    df = with_position(spark, five_bar_sample(), BAR_SCHEMA).drop("close")
+    df = with_position(spark, two_symbol_bars(), BAR_SCHEMA).drop("close")
     assert verdict(df) == (False, "B1", "Missing required columns: ['close']")
 
 
 def test_case_differs_counts_as_missing(spark):
-    df = with_position(spark, five_bar_sample(), BAR_SCHEMA).withColumnRenamed("close", "Close")
+    df = with_position(spark, two_symbol_bars(), BAR_SCHEMA).withColumnRenamed("close", "Close")
     assert verdict(df)[1] == "B1"
 
 
@@ -91,16 +91,16 @@ def test_case_differs_counts_as_missing(spark):
     ("B10", "rows must be ordered by symbol and event_ts",
      lambda rows: [rows[1], rows[0]] + rows[2:]),
     ("B12", "Volume must be non-negative.", lambda rows: set_value(rows, 0, "volume", -100)),
-    ("B14", "invalid OHLC relationship", lambda rows: set_value(rows, 0, "high", 50.0)),
+    ("B14", "invalid OHLC relationship", lambda rows: set_value(rows, 0, "high", 49.0)),
     ("B14", "invalid OHLC relationship", lambda rows: set_value(rows, 0, "low", 200.0)),
 ])
 def test_row_rules(spark, rule, message, mutate):
-    assert verdict(with_position(spark, mutate(five_bar_sample()), BAR_SCHEMA)) == \
+    assert verdict(with_position(spark, mutate(two_symbol_bars()), BAR_SCHEMA)) == \
         (False, rule, message)
 
 
 def test_interleaved_symbols_fail_only_the_table_order_rule(spark):
-    rows = five_bar_sample()
+    rows = two_symbol_bars()
     interleaved = [rows[0], rows[3], rows[1], rows[4], rows[2]]
     report = {(r["rule"], r["column_name"]): r["violations"] for r in
               contracts.bar_contract_report(with_position(spark, interleaved, BAR_SCHEMA)).collect()}
@@ -116,7 +116,7 @@ def test_interleaved_symbols_fail_only_the_table_order_rule(spark):
     ("volume", DoubleType(), 1.0, "B11", "volume must be integer"),
 ])
 def test_schema_rules(spark, name, data_type, value, rule, message):
-    rows = five_bar_sample()
+    rows = two_symbol_bars()
     new_rows, schema = replace_column(rows, BAR_SCHEMA, name, [value] * len(rows), data_type)
     assert verdict(with_position(spark, new_rows, schema)) == (False, rule, message)
 
@@ -124,7 +124,7 @@ def test_schema_rules(spark, name, data_type, value, rule, message):
 def test_raising_validator(spark):
     with pytest.raises(ValueError, match="Volume must be non-negative."):
         contracts.validate_market_bars(
-            with_position(spark, set_value(five_bar_sample(), 0, "volume", -1), BAR_SCHEMA))
+            with_position(spark, set_value(two_symbol_bars(), 0, "volume", -1), BAR_SCHEMA))
 
 
 # ------------------------------------------------------------ snapshots
@@ -139,8 +139,8 @@ def contracts_snapshot_schema():
 def two_row_snapshot():
     d = dt.datetime
     stamp = d(2026, 1, 6, tzinfo=UTC)
-    return [(d(2024, 1, 1, 9, 30), "AAPL", "snap", "v1", stamp, 0.01),
-            (d(2024, 1, 2, 9, 30), "AAPL", "snap", "v1", stamp, 0.02)]
+    return [(d(2024, 1, 1, 9, 30), "KEVO.T1", "snap", "v1", stamp, 0.01),
+            (d(2024, 1, 2, 9, 30), "KEVO.T1", "snap", "v1", stamp, 0.02)]
 
 
 def snap_verdict(spark, rows, schema=None):
