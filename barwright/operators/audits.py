@@ -48,7 +48,8 @@ def order_audit(rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_all"),
         F.min(POSITION).alias("first_position"),
         F.max(POSITION).alias("last_position"))
-    after = Window.orderBy("symbol").rowsBetween(1, Window.unboundedFollowing)
+    # Both frames only grow from row to row, so each is one linear pass.
+    after = Window.orderBy(F.desc("symbol")).rowsBetween(Window.unboundedPreceding, -1)
     before = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
     return (summary.join(out_of_order, "symbol", "left")
             .select(

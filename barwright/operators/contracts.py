@@ -281,6 +281,23 @@ def bar_contract_verdict(bars: DataFrame) -> DataFrame:
     return _verdict(counts, rules, [])
 
 
+def check_bar_schema(bars: DataFrame) -> None:
+    """Raise ``ValueError`` when column names (case-sensitive) or types break
+    the bar contract.  Reads the schema only; no job runs."""
+    types = column_types(bars)
+    missing = [c for c in BAR_COLUMNS if c not in types]
+    if missing:
+        raise ValueError(BAR_MESSAGES["B1"].format(missing=python_list_text(missing)))
+    for rule, columns, allowed in (("B3", BAR_TIME_COLUMNS, is_timestamp_type),
+                                   ("B5", BAR_TEXT_COLUMNS, is_string_type),
+                                   ("B7", PRICE_COLUMNS, is_number_type)):
+        for c in columns:
+            if not allowed(types[c]):
+                raise ValueError(BAR_MESSAGES[rule].format(c=c))
+    if not isinstance(types["volume"], IntegralType):
+        raise ValueError(BAR_MESSAGES["B11"])
+
+
 def validate_market_bars(bars: DataFrame) -> None:
     """Raise ``ValueError`` with the first failing bar rule's message."""
     row = bar_contract_verdict(bars).first()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.rules import bar_row_valid
 from barwright.functions.timeutil import ntz_micros
+from barwright.operators.contracts import check_bar_schema
 from barwright.operators.series import Stages, series_columns
 from barwright.schemas import BAR_COLUMNS
 
@@ -30,7 +31,9 @@ def winner_order() -> list[Column]:
 
 
 def valid_bar_rows(bars: DataFrame) -> DataFrame:
-    """Rows passing every bar row rule, with the ten contract columns."""
+    """Rows passing every bar row rule, with the ten contract columns.  Raises
+    ``ValueError`` when a column is missing or has a wrong type."""
+    check_bar_schema(bars)
     return bars.select(*BAR_COLUMNS).where(bar_row_valid())
 
 

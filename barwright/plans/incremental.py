@@ -140,14 +140,16 @@ class IncrementalSnapshotJob:
         self.bars_in.join(listed, "snapshot_id", "left_anti").write.parquet(path)
         return path
 
-    def run(self, max_snapshots: int = 1) -> list[str]:
-        """Fold in up to ``max_snapshots`` next snapshots; returns their ids."""
+    def run(self, max_snapshots: int | None = 1) -> list[str]:
+        """Fold in up to ``max_snapshots`` next snapshots, or all pending ones if
+        None; returns their ids."""
         ids = self.pending()[:max_snapshots]
         if ids:
-            self.series.fold(self.bars_in.where(F.col("snapshot_id").isin(ids)), ids)
+            wanted = self.spark.createDataFrame([(i,) for i in ids], "snapshot_id string")
+            self.series.fold(self.bars_in.join(wanted, "snapshot_id", "left_semi"), ids)
         return ids
 
-    def run_all(self, snapshots_per_run: int = 1) -> None:
+    def run_all(self, snapshots_per_run: int | None = 1) -> None:
         while self.run(snapshots_per_run):
             pass
 
@@ -156,17 +158,16 @@ class IncrementalSnapshotJob:
 
 
 def incremental_snapshot_job(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                             generated_at=DEFAULT_GENERATED_AT,
-                             snapshots_per_run: int = 128) -> DataFrame:
-    """Fold every pending complete snapshot into the feature table and return
-    it; runs of ``snapshots_per_run`` snapshots keep the number of jobs low
-    without changing the result."""
+                             generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
+    """Fold the backlog of complete snapshots into the feature table and return
+    it.  The log gets one entry for each snapshot, and the table is the same as
+    after folding them one by one."""
     job = IncrementalSnapshotJob(spark, read_table(spark, base_dir, "market_bars"),
                                  read_table(spark, base_dir, "snapshot_manifest"),
                                  out_dir or run_dir(spark, "incremental_snapshot_job"),
                                  generated_at=generated_at)
     job.report_unlisted()
-    job.run_all(snapshots_per_run)
+    job.run(None)
     out = job.features()
     return out if out is not None else spark.createDataFrame([], PIT_SNAPSHOT_SCHEMA)
 

@@ -7,9 +7,10 @@ session's shared folder (``spark.checkpoint.dir``) in a new folder per run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.functions.rules import is_finite
 from barwright.functions.timeutil import instant_literal, wall_clock_literal
 from barwright.operators import audits, contracts
 from barwright.operators import features as feat
@@ -37,29 +38,6 @@ from barwright.sources import csv_lines
 from barwright.sources.files import read_table, table_path
 
 
-# --------------------------------------------------------- schema check
-
-def check_bar_schema(df: DataFrame) -> None:
-    """Raise ``ValueError`` when column names (case-sensitive) or types break
-    the bar contract's schema rules."""
-    types = contracts.column_types(df)
-    missing = [c for c in BAR_COLUMNS if c not in types]
-    if missing:
-        raise ValueError(contracts.BAR_MESSAGES["B1"].format(missing=contracts.python_list_text(missing)))
-    for c in ("event_ts", "ingested_at"):
-        if not contracts.is_timestamp_type(types[c]):
-            raise ValueError(contracts.BAR_MESSAGES["B3"].format(c=c))
-    for c in ("symbol", "source", "snapshot_id"):
-        if not contracts.is_string_type(types[c]):
-            raise ValueError(contracts.BAR_MESSAGES["B5"].format(c=c))
-    for c in ("open", "high", "low", "close"):
-        if not contracts.is_number_type(types[c]):
-            raise ValueError(contracts.BAR_MESSAGES["B7"].format(c=c))
-    from pyspark.sql.types import IntegralType
-    if not isinstance(types["volume"], IntegralType):
-        raise ValueError(contracts.BAR_MESSAGES["B11"])
-
-
 # -------------------------------------------------------------- parquet
 
 def ingest_bars(bars: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -86,7 +64,7 @@ def bars_from_view(spark: SparkSession, view_name: str) -> DataFrame:
     """Valid rows (exact repeats once) of a registered table or view, after
     checking its column names and types against the bar schema."""
     bars = spark.read.table(view_name)
-    check_bar_schema(bars)
+    contracts.check_bar_schema(bars)
     return distinct_valid_rows(bars)
 
 
@@ -239,30 +217,43 @@ def both_feature_sets(bars: DataFrame, generated_at=DEFAULT_GENERATED_AT) -> Dat
         return [dict(pit[0], _b_intraday=feat.intraday_return(),
                      _b_range=feat.high_low_range_relative()), pit[1]]
 
-    series = bar_series(bars, stages, back=feat.PIT_HISTORY)
-    pit = feat.stamp_and_keep_complete(series, PIT_FEATURES, PIT_VERSION, generated_at)
-    basic_in = series.select("event_ts", "symbol", "snapshot_id", "return_1d", "volume_change_1d",
-                             F.col("_b_intraday").alias("intraday_return"),
-                             F.col("_b_range").alias("high_low_range"))
-    basic = feat.stamp_and_keep_complete(basic_in, BASIC_FEATURES, BASIC_VERSION, generated_at)
+    sources = {
+        PIT_VERSION: {name: name for name in PIT_FEATURES},
+        BASIC_VERSION: {name: name for name in BASIC_FEATURES}
+        | {"intraday_return": "_b_intraday", "high_low_range": "_b_range"},
+    }
     names = [f.name for f in STORED_SNAPSHOT_SCHEMA.fields]
+    features = [n for n in names if n in PIT_FEATURES or n in BASIC_FEATURES]
 
-    def widen(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast("double").alias(n)
-                           for n in names])
+    def row(version: str) -> Column:
+        """The version's row of a bar, null unless all its features are finite."""
+        source = sources[version]
+        values = [F.col(source[n]) if n in source else F.lit(None) for n in features]
+        complete = F.forall(F.array(*[is_finite(F.col(c)) for c in source.values()]), lambda ok: ok)
+        return F.when(complete, F.struct(
+            F.lit(version).alias("feature_set_version"),
+            *[v.cast("double").alias(n) for n, v in zip(features, values)]))
 
-    return widen(pit).unionByName(widen(basic))
+    series = bar_series(bars, stages, back=feat.PIT_HISTORY)
+    rows = F.array_compact(F.array(*[row(version) for version in sources]))
+    stamp = instant_literal(feat.resolve_generated_at(generated_at)).alias("generated_at")
+    return (series.select("event_ts", "symbol", "snapshot_id", stamp, F.inline(rows))
+            .select(*names))
 
 
 def multi_version_feature_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                    generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
-    """Build both feature sets in one run and store them partitioned by
-    version and snapshot."""
+    """Build both feature sets in one run, store them partitioned by version and
+    snapshot, and check every stored snapshot against the snapshot contract."""
     out = out_dir or run_dir(spark, "multi_version_feature_snapshot")
     both = both_feature_sets(read_table(spark, base_dir, "market_bars"), generated_at)
     contracts.check_snapshot_schema(both)
     write_snapshot(both, out)
-    return read_snapshot(spark, out, STORED_SNAPSHOT_SCHEMA)
+    back = read_snapshot(spark, out, STORED_SNAPSHOT_SCHEMA)
+    broken = contracts.snapshot_group_verdicts(back).where(~F.col("passed")).first()
+    if broken is not None:
+        raise ValueError(broken["message"])
+    return back
 
 
 MULTI_VERSION_FEATURE_SNAPSHOT_SQL = "WITH " + PIT_FEATURES_CTE + """,

@@ -1,7 +1,7 @@
 """Versioned Parquet tables with a commit log, written through Spark only.
 
 Each commit writes the full table to a fresh folder ``v=<n>-<attempt>`` and
-then appends one line naming it to ``_commits``; readers take the newest
+then appends one line for each input, naming the folder, to ``_commits``; readers take the newest
 committed version, so a job stopped mid-write leaves the previous version
 current, and a rerun writes a new folder instead of replacing anything.
 The same log records which inputs (for example delivered snapshots or
@@ -37,7 +37,9 @@ class VersionedTable:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).json(self.path + "/_commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def latest_version(self) -> int | None:
@@ -74,7 +76,7 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/{folder}")
-        entry = self.spark.createDataFrame([(version, json.dumps(inputs or []), folder)],
-                                           COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self.path + "/_commits")
+        entries = [(version, json.dumps([i]), folder) for i in inputs or []]
+        log = self.spark.createDataFrame(entries or [(version, "[]", folder)], COMMIT_SCHEMA)
+        log.coalesce(1).write.mode("append").json(self.path + "/_commits")
         return version

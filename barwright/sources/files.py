@@ -24,7 +24,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> Da
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
-    """Add ``position``: 0-based row number in file order, files taken by name.
+    """Add ``position``: 0-based row number in file order.  Files are taken by
+    name, their part numbers as numbers, so more than 100,000 parts stay in order.
 
     ``df`` must come straight from a Parquet scan.  Per-file row counts are a
     table with one row per file, so its size is known from the file listing
@@ -37,7 +38,8 @@ def with_file_position(df: DataFrame) -> DataFrame:
     meta = df.select("*", F.col("_metadata.file_path").alias("_p_file"),
                      F.col("_metadata.row_index").alias("_p_row"))
     files = meta.groupBy("_p_file").agg(F.count(F.lit(1)).alias("_p_rows"))
-    before = Window.orderBy("_p_file").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.regexp_extract("_p_file", r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    before = Window.orderBy(F.regexp_extract("_p_file", "^(.*)/", 1), part, "_p_file").rowsBetween(Window.unboundedPreceding, -1)
     offsets = files.select("_p_file", F.coalesce(F.sum("_p_rows").over(before), F.lit(0))
                            .alias("_p_offset"))
     if len(files_listed) <= MAX_BROADCAST_FILES:

@@ -101,10 +101,10 @@ def _csv_expected(lines: pd.DataFrame) -> tuple[int, dict]:
     import re
     accepted = 0
     reasons: dict = {}
-    ts_re = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2})?$")
+    ts_re = re.compile(r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?)?$")
     ing_re = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|\+00:00)$")
     num_re = re.compile(r"^([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN)$")
-    vol_re = re.compile(r"^[+-]?\d+$")
+    vol_re = re.compile(r"^-?\d+$")
     for name, group in lines.sort_values("line_no").groupby("export_file"):
         rows = list(group.itertuples(index=False))
         header_text = rows[0].line.lstrip("\ufeff").rstrip("\r")
