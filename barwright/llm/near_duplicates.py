@@ -31,6 +31,7 @@ _BLOCK_BITS = 1 << 24  # bits of one block of a sketch
 _SKETCH_LONGS = 16  # longs of a whole sketch
 _ROWS = 500_000  # block rows handed over at once
 _GROUP = 1000  # sets compared with each other in one task
+_FIRST_KEYS = 16  # blocks of each set that tell where a pair has met before
 
 
 def _set_id(found: np.ndarray) -> int | None:
@@ -254,27 +255,34 @@ def _may_link(x: str, y: str, percent: int) -> Column:
 
 def _unmet_pairs(placed: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that share a block, are in different components, and have
-    sketches near enough for a link.  Pairs with the block's hub are left out.  A large block is compared in groups of sets, one pair of groups at a
-    time."""
+    sketches near enough for a link.  Pairs with the block's hub are left out.
+
+    Near copies share many blocks.  Each set carries the keys of its first blocks,
+    and a pair that has one of them in common is given in that block only.  A large
+    block is compared in groups of sets, one pair of groups at a time."""
     placed = placed.filter("crowd > 2 AND set_id <> hub")
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .filter("low <> high").select("key")
-    placed = placed.join(split, "key", "left_semi").join(sketches, "set_id")
+    placed = placed.join(split, "key", "left_semi")
+    firsts = placed.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, _FIRST_KEYS).alias("firsts"))
+    placed = placed.join(sketches.join(firsts, "set_id"), "set_id")
     groups = F.ceil(F.col("crowd") / _GROUP).cast("int")
     own = F.pmod(F.xxhash64("set_id"), groups).cast("int")
 
     def side(name: str, other_first: bool) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), groups - 1)).alias("other")
         rows = placed.select("key", own.alias("own"), every,
-                             "set_id", "component", _sketched().alias("sketched"))
+                             "set_id", "component", "firsts", _sketched().alias("sketched"))
         names = ("other", "own") if other_first else ("own", "other")
         return rows.select("key", F.col(names[0]).alias("i"), F.col(names[1]).alias("j"),
                            F.col("set_id").alias(name), F.col("component").alias(f"component_{name}"),
-                           F.col("sketched").alias(f"of_{name}"))
+                           F.col("firsts").alias(f"firsts_{name}"), F.col("sketched").alias(f"of_{name}"))
 
+    met = F.array_min(F.array_intersect("firsts_a", "firsts_b"))
     return (side("a", False).join(side("b", True), ["key", "i", "j"])
             .filter((F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
-                    & _may_link("of_a", "of_b", percent)).select("a", "b").distinct())
+                    & _may_link("of_a", "of_b", percent) & (F.col("key") <= F.coalesce(met, "key")))
+            .select("a", "b").distinct())
 
 
 def with_component_ids(linked: DataFrame) -> DataFrame:
