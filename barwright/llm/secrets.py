@@ -4,8 +4,8 @@ strings, and random strings given away by their token count.
 A subword vocabulary packs natural language into few tokens, so ordinary words
 have many characters per token; a random string has few.  Runs of key
 characters with a low ratio are therefore reported, unless they are known
-digests (hex of a digest's length, UUIDs) or identifiers (numbers, and names
-made of plain words).
+digests (hex of a digest's length, UUIDs) or numbers.  Names made of plain words
+need no rule of their own: their ratio is high.
 """
 
 from __future__ import annotations
@@ -35,8 +35,7 @@ _RUN = re.compile(r"[A-Za-z0-9+/=_-]{20,}")
 _DIGEST_LENGTHS = {32, 40, 56, 64, 96, 128}
 _ALL_HEX = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
-_IDENTIFIER = re.compile(r"[0-9+/=_-]+|[+/=_-]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/=_-]+(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4}))*"
-                         r"[0-9]{0,4}[+/=_-]*")
+_NUMBER = re.compile(r"[0-9+/=_-]+")
 
 # How the vocabulary's byte pairs are applied: the split of a text into pieces.
 _PIECES = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
@@ -50,9 +49,9 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
 
 
 def is_known(run: str) -> bool:
-    """Whether a run of key characters is a digest, a number or a plain name."""
+    """Whether a run of key characters is a digest or a number."""
     return bool(len(run) in _DIGEST_LENGTHS and _ALL_HEX.fullmatch(run)
-                or _UUID.fullmatch(run) or _IDENTIFIER.fullmatch(run))
+                or _UUID.fullmatch(run) or _NUMBER.fullmatch(run))
 
 
 def spans_of(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[dict]:

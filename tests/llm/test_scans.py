@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 from hashlib import sha256
 
@@ -54,12 +55,25 @@ def test_base_spans_equal_the_plain_patterns(spark, folder):
     assert rows[7].spans == "" and rows[2].spans == ""
 
 
-def test_digests_and_names_are_known():
+@pytest.fixture(scope="module")
+def encoding():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        return secrets._encoding(file.read())
+
+
+def test_digests_and_names_are_no_secrets(encoding):
     assert secrets.is_known("a" * 8 + "0123456789abcdef01234567")
-    assert secrets.is_known("some-plain-identifier-name-42")
+    for name in ("some-plain-identifier-name-42", "SOME_PLAIN_IDENTIFIER_NAME", "internationalization"):
+        assert secrets.spans_of(name, encoding, 2.0) == []
     assert not secrets.is_known(KEY)
 
 
+@pytest.mark.parametrize("key", [  # made up
+    "qzjxwvkpfyhgbtmrdlcnsqxzvkwjhpfy", "QZJXWVKPFYHGBTMRDLCNSQXZVKWJHPFY", "XKQZV-WJPFH-GQBXT-MZRVD-LKCNQ"])
+def test_random_letters_of_one_case_are_found(encoding, key):
+    assert secrets.spans_of(f"see {key} there", encoding, 2.0) == [{"kind": "random", "start": 4, "end": 4 + len(key)}]
+
+
 def test_licence_places(spark, tmp_path):
     texts = [None, "", "Released under the MIT License.",
              "GNU General\nPublic-LICENSE, apache license; Lesser General Public License",
