@@ -106,9 +106,13 @@ def _bits_apart(x: pd.Series, y: pd.Series) -> pd.Series:
     return pd.Series([apart(a, b) for a, b in zip(x, y)], dtype="int64")
 
 
+def _text_id() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit("")), F.lit(1))
+
+
 def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component`` for each row of ``docs`` (``doc_id,
-    text``).
+    """``doc_id, text_id, n_shingles, component`` for each row of ``docs``
+    (``doc_id, text``); ``text_id`` is a hash of the text.
 
     A document's set are its distinct shingles of ``words`` words; with fewer
     words, all of them are one shingle.  Two documents are linked when their
@@ -119,7 +123,7 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     confused.
     """
     texts = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    numbered = texts.select(F.xxhash64("text", F.lit(1)).alias("text_id"), "doc_id", "text")
+    numbered = texts.select(_text_id().alias("text_id"), "doc_id", "text")
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -238,7 +242,7 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     if not apart.isEmpty():
         joined = components(links.union(linked(apart)))
     return (measured.join(small(joined.withColumnRenamed("node", "set_id"), 24), "set_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+            .select("doc_id", "text_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
 
 
 def _sketched() -> Column:
@@ -295,16 +299,20 @@ def with_component_ids(linked: DataFrame) -> DataFrame:
 
 
 def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component: the one with the smallest ``doc_id``.
-    Rows with a repeated id count once if their texts are linked.  Documents
-    without an id or without words stay."""
-    ids = saved(with_component_ids(link_sets(docs, words, percent)), "component_ids")
-    dropped = ids.filter("doc_id <> component_id").select("doc_id").distinct()
-    repeated = ids.filter("doc_id IS NOT NULL AND n_shingles > 0").groupBy("doc_id").count().filter("count > 1")
-    kept = docs.join(small(dropped, 16), "doc_id", "left_anti").select(docs.columns)
-    repeated = repeated.select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    repeated = small(repeated, 16)
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(
-        kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    """One row of each component: the one with the smallest ``doc_id``.  Rows
+    with a repeated id count once if their texts are linked, and are different
+    documents if not.  Documents without an id or without words stay."""
+    rows = saved(link_sets(docs, words, percent).filter("doc_id IS NOT NULL AND component IS NOT NULL")
+                 .select("doc_id", "text_id", "component"), "linked_rows")
+    first = rows.groupBy("component").agg(F.min(F.struct("doc_id", "text_id")).alias("first"),
+                                          F.count("*").alias("n")).filter("n > 1").drop("n")
+    key = ["doc_id", "text_id"]
+    dropped = rows.join(first, "component").filter(F.struct(*key) != F.col("first")).select(key).distinct()
+    repeated = rows.groupBy(key).count().filter("count > 1").select(key)
+    own = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", _text_id().alias("text_id"))
+    kept = own.join(small(dropped, 24), key, "left_anti")
+    if not repeated.isEmpty():
+        repeated = small(repeated, 24)
+        kept = kept.join(repeated, key, "left_anti").select("row", *key).unionByName(
+            kept.join(repeated, key, "left_semi").select("row", *key).dropDuplicates(key))
+    return kept.select("row.*")

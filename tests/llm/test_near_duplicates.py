@@ -84,6 +84,14 @@ def test_one_of_each_group_stays(spark, texts):
     assert near_duplicates.keep_one(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_lose_no_text(spark):
+    text = {k: " ".join(f"{k}{i}" for i in range(40)) for k in "abcd"}
+    rows = [(1, text["a"]), (2, text["a"] + " more"), (2, text["b"]), (3, text["c"]), (3, text["d"]), (3, text["d"]),
+            (3, text["d"] + " more"), (4, text["b"])]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text[0]) for r in kept) == [(1, "a"), (2, "b"), (3, "c"), (3, "d")]
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 200), (150, 200)], "a long, b long")
     found = {r.node: r.component for r in components(links).collect()}
