@@ -25,6 +25,7 @@ from barwright.session import saved
 ORDER = 5
 _WIDTH = 12
 _SLICE = 1 << 20  # characters handled at once
+_ROUNDING = 1e-6  # of a loss per character, as scores are added in 32 bits
 
 
 def grams(text: str) -> np.ndarray:
@@ -149,37 +150,43 @@ def with_loss(docs: DataFrame, scores: DataFrame, text: str, lang: str, into: st
     return docs.withColumn(into, sum((part(k) for k in range(1, shards)), part(0)))
 
 
-def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, prior: int = 50,
-          least_texts: int = 20) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, quantile: float = 0.995, prior: int = 50) -> DataFrame:
     """Add ``perplexity`` (per character), ``limit`` and ``kept`` to documents
     with ``doc_id, text, lang``, replacing columns of those names.
 
     ``trusted`` lists the ``doc_id`` of trusted documents.  Half of their texts
     train the model; the other half, which it hasn't seen, sets each language's
-    limit at the given ``quantile``.  A text counts as ``prior`` characters
-    longer, at the language's usual loss, so that a few words are no reason to
-    reject it.  A language with fewer than ``least_texts`` texts to set a limit
-    rejects nothing (``limit`` is null), nor are empty texts rejected; null
-    languages are one language.
+    limit: its usual loss and a margin, which the given ``quantile`` of texts
+    stay within.  The fewer texts a language has, the more its margin is that of
+    all languages together.  A text counts as ``prior`` characters longer, at
+    the language's usual loss, so that a few words are no reason to reject it.
+    A language without any trusted text has nothing to be compared with and
+    keeps all (``limit`` is null), and empty texts are kept; null languages are
+    one language.
     """
     docs = docs.drop("perplexity", "limit", "kept")
     trusted = small(trusted.select("doc_id").filter("doc_id IS NOT NULL").distinct(), 16)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("")).alias("lang"))
-    trains = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    marked = texts.join(trusted.withColumn("listed", F.lit(True)), "doc_id", "left").withColumn(
-        "trusted", F.coalesce("listed", F.lit(False)) & trains)
+    size, number = F.char_length("text"), F.xxhash64("text")
+    good = texts.join(trusted, "doc_id", "left_semi").filter(size > 0)
+    # Two texts are enough for a language to have one on either side.
+    ends = small(saved(good.groupBy("lang").agg(F.min(number).alias("low"), F.max(number).alias("high")), "ends"), 64)
+    trains = (number != F.col("low")) & ((number == F.col("high")) | (F.pmod(number, F.lit(2)) == 0))
+    marked = texts.join(trusted.withColumn("listed", F.lit(True)), "doc_id", "left").join(ends, "lang", "left").withColumn(
+        "trusted", F.coalesce(F.col("listed") & trains, F.lit(False)))
     scores = saved(gram_scores(marked), "scores")
 
-    size = F.char_length("text")
-    held_out = with_loss(texts.join(trusted, "doc_id", "left_semi").filter(~trains & (size > 0)),
-                         scores, "text", "lang", "loss")
+    held_out = with_loss(good.join(ends, "lang").filter(~trains), scores, "text", "lang", "loss")
     held_out = saved(held_out.select("lang", size.alias("size"), "loss"), "held_out")
     usual = held_out.groupBy("lang").agg((F.sum("loss") / F.sum("size")).alias("usual"))
-    smoothed = (F.col("loss") + prior * F.col("usual")) / (F.col("size") + prior)
-    limits = (held_out.join(usual, "lang").groupBy("lang", "usual")
-              .agg(F.percentile_approx(smoothed, quantile, 10_000).alias("most"), F.count("*").alias("texts"))
-              .filter(F.col("texts") >= least_texts)
-              .select(F.col("lang").alias("__lang"), "usual", "most"))
+    over = (F.col("loss") - F.col("size") * F.col("usual")) / (F.col("size") + prior)
+    held_out = held_out.join(usual, "lang").select("lang", "usual", over.alias("over"))
+    margin = F.percentile_approx("over", quantile, 10_000)
+    common = held_out.agg(margin).first()[0] or 0.0
+    weight = 1 / (1 - quantile)  # so many texts have one beyond the quantile
+    own = (F.col("texts") * F.col("margin") + weight * common) / (F.col("texts") + weight)
+    limits = (held_out.groupBy("lang", "usual").agg(margin.alias("margin"), F.count("*").alias("texts"))
+              .select(F.col("lang").alias("__lang"), "usual", (F.col("usual") + own + _ROUNDING).alias("most")))
 
     size = F.char_length(F.coalesce("text", F.lit("")))
     smoothed = (F.col("__loss") + prior * F.col("usual")) / (size + prior)

@@ -66,6 +66,23 @@ def test_junk_is_rejected_and_clean_text_kept(spark, tmp_path):
     assert kept[2000] and kept[2001] and kept[2002] and kept[None]
 
 
+def test_a_rare_language_rejects_junk_too(spark):
+    rng = np.random.default_rng(4)
+
+    def prose(syllables, n):
+        return " ".join("".join(rng.choice(syllables, rng.integers(1, 4))) for _ in range(n)) + "."
+
+    common, rare = ["th", "er", "an", "ing", "on", "re"], ["eau", "oi", "ment", "le", "ou"]
+    rows = [(i, prose(common, 80), "en") for i in range(100)] + [(100 + i, prose(rare, 80), "fr") for i in range(8)]
+    rows += [(200, prose(rare, 60).replace(" ", "%%% $").upper(), "fr"), (300, "only one", "it"), (301, "%%% $", "it")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = docs.filter("doc_id < 104 OR doc_id = 300").select("doc_id")
+    out = {r.doc_id: r for r in quality.judge(docs, trusted).collect()}
+    assert not out[200].kept
+    assert all(out[k].kept for k in (*range(100, 108), 300, 301))
+    assert all(r.limit for r in out.values())
+
+
 def test_shards_add_up(spark):
     df = spark.createDataFrame([("abcabc", "x"), (None, "x"), ("abc", None)], "text string, lang string")
     scores = quality.gram_scores(spark.createDataFrame(
