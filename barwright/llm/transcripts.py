@@ -9,6 +9,8 @@ its borders, and the paths inside the blocks follow from those.
 
 from __future__ import annotations
 
+from itertools import accumulate, chain, islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +28,7 @@ MARKERS = {
 STATES = 2 * len(ROLES)  # role r starts a turn in state 2 r and goes on in 2 r + 1
 SYMBOLS = 4 * (len(ROLES) + 1)
 PARTS_PER_BLOCK = 200
+_PATHS = pa.list_(pa.list_(pa.struct([("state", pa.int32()), ("turn", pa.int32())])))
 
 
 def _marker(names: str) -> str:
@@ -40,11 +43,23 @@ def symbol(line: Column) -> Column:
     return marker * 4 + (F.length(line) > 200).cast("int") * 2 + F.rtrim(line).endswith("?").cast("int")
 
 
-def _lines(parts: DataFrame, *more: str) -> DataFrame:
-    text = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
-    return (parts.select("chat_id", "part", *more, F.posexplode(text).alias("line", "text"))
-            .withColumn("symbol", symbol(F.col("text")))
-            .withColumn("block", F.coalesce(F.floor(F.col("part") / PARTS_PER_BLOCK), F.lit(-1)).cast("long")))
+def _placed(parts: DataFrame, *more: str) -> DataFrame:
+    """``chat_id, at, block, text``: all parts, numbered in the order of their
+    transcripts.  Blocks are cut by that number, so none has more than
+    ``PARTS_PER_BLOCK`` parts, however many share an id or a part number."""
+    order = ["chat_id", "part", F.xxhash64("text")]
+    rows = parts.select("chat_id", "part", F.coalesce("text", F.lit("")).alias("text"), *more)
+    rows = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                 .select("chat_id", "text", *more, F.monotonically_increasing_id().alias("at")), "parts")
+    return rows.withColumn("block", F.col("at") - F.pmod("at", F.lit(PARTS_PER_BLOCK)))
+
+
+def _texts() -> Column:
+    return F.split("text", r"\r?\n")
+
+
+def _same_block() -> Column:
+    return F.col("chat_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block"))
 
 
 def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -53,22 +68,27 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     ``labelled`` has ``chat_id, part, text, role``, one turn a part; parts with
     other roles are left out.  The model has a few hundred numbers, counted over
-    all labelled lines (moves between blocks of 200 parts excepted).
+    all labelled lines.
     """
     code = F.lit(None).cast("int")
     for k, role in enumerate(ROLES):
         code = F.when(F.col("role") == role, 2 * k).otherwise(code)
-    lines = _lines(labelled.withColumn("code", code).filter("code IS NOT NULL"), "code").withColumn(
-        "state", F.col("code") + (F.col("line") > 0).cast("int"))
-    before = F.lag("state").over(Window.partitionBy("chat_id", "block").orderBy("part", "line"))
-    first = F.when(F.col("block") == 0, F.lit(STATES))
-    counts = lines.select("state", "symbol", F.coalesce(before, first).alias("before")).groupBy(
-        "before", "state", "symbol").count().collect()
+    rows = _placed(labelled.withColumn("code", code).filter("code IS NOT NULL"), "code").select(
+        "chat_id", "block", "at", "code", F.transform(_texts(), symbol).alias("symbols"))
+    rows = rows.withColumn("last", F.col("code") + (F.size("symbols") > 1).cast("int"))
+    ends = rows.groupBy("chat_id", "block").agg(F.max_by("last", "at").alias("end"))
+    earlier = F.lag("end", 1, STATES).over(Window.partitionBy("chat_id").orderBy("block"))
+    ends = ends.select(F.col("chat_id").alias("of"), F.col("block").alias("of_block"), earlier.alias("earlier"))
+    here = F.lag("last").over(Window.partitionBy("chat_id", "block").orderBy("at"))
+    lines = rows.join(ends, _same_block()).select("code", "symbols", F.coalesce(here, "earlier").alias("before")).select(
+        "code", "before", F.posexplode("symbols").alias("line", "symbol"))
+    before = F.when(F.col("line") == 0, F.col("before")).otherwise(F.col("code") + (F.col("line") > 1).cast("int"))
+    counts = lines.select((F.col("code") + (F.col("line") > 0).cast("int")).alias("state"), "symbol",
+                          before.alias("before")).groupBy("before", "state", "symbol").count().collect()
     moves, seen = np.full((STATES + 1, STATES), 0.1), np.full((STATES, SYMBOLS), 0.1)
     for row in counts:
         seen[row["state"], row["symbol"]] += row["count"]
-        if row["before"] is not None:
-            moves[row["before"], row["state"]] += row["count"]
+        moves[row["before"], row["state"]] += row["count"]
     return (np.log(moves / moves.sum(1, keepdims=True)), np.log(seen / seen.sum(1, keepdims=True)))
 
 
@@ -113,7 +133,8 @@ def format_chats(parts: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Data
     ``parts`` has ``chat_id, part, text``: a transcript's text, whole or as
     numbered parts.  ``rendered`` is ``<|role|>``, a line feed, the text without
     its speaker marker, and ``<|end|>``.  Null texts are empty lines, null ids
-    are one transcript, null parts come first.
+    are one transcript, null parts come first.  Parts with the same number follow
+    each other, each as a whole.
     """
     moves, seen = model
 
@@ -125,35 +146,42 @@ def format_chats(parts: DataFrame, model: tuple[np.ndarray, np.ndarray]) -> Data
     def lasts(blocks: pa.Array) -> pa.Array:
         return pa.array([border_states(b) for b in blocks.to_pylist()], pa.list_(pa.int32()))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<array<struct<state:int,turn:int>>>")
     def path(symbols: pa.Array, before: pa.Array, last: pa.Array) -> pa.Array:
-        rows = zip(symbols.to_pylist(), before.to_pylist(), last.to_pylist())
-        return pa.array([best_path(s, moves, seen, b, e) for s, b, e in rows], pa.list_(pa.int32()))
-
-    ordered = F.array_sort(F.collect_list(F.struct("part", "line", "text", "symbol")))
-    blocks = (_lines(parts).withColumn("part", F.coalesce("part", F.lit(-1))).groupBy("chat_id", "block").agg(ordered.alias("lines")))
-    blocks = saved(blocks.withColumn("borders", borders(F.col("lines.symbol"))), "chats")
-    chain = F.array_sort(F.collect_list(F.struct("block", "borders")))
-    ends = (blocks.groupBy("chat_id").agg(chain.alias("chain"))
-            .select("chat_id", "chain.block", lasts(F.col("chain.borders")).alias("last"))
+        """State of each line of each part, and the turns that started so far."""
+        out = []
+        for parts, b, e in zip(symbols.to_pylist(), before.to_pylist(), last.to_pylist()):
+            states = best_path(list(chain.from_iterable(parts)), moves, seen, b, e)
+            turns = accumulate(s % 2 == 0 for s in states)
+            lines = ({"state": s, "turn": int(t)} for s, t in zip(states, turns))
+            out.append([list(islice(lines, len(p))) for p in parts])
+        return pa.array(out, _PATHS)
+
+    rows = _placed(parts)
+    blocks = (rows.select("chat_id", "block", F.struct("at", F.transform(_texts(), symbol).alias("symbols")).alias("part"))
+              .groupBy("chat_id", "block").agg(F.array_sort(F.collect_list("part")).alias("parts")))
+    blocks = saved(blocks.withColumn("borders", borders(F.flatten("parts.symbols"))), "chats")
+    tables = F.array_sort(F.collect_list(F.struct("block", "borders")))
+    ends = (blocks.groupBy("chat_id").agg(tables.alias("tables"))
+            .select("chat_id", "tables.block", lasts(F.col("tables.borders")).alias("last"))
             .select("chat_id", F.posexplode(F.arrays_zip("block", "last")).alias("at", "end"), "last")
             .select(F.col("chat_id").alias("of"), F.col("end.block").alias("of_block"), F.col("end.last").alias("last"),
                     F.when(F.col("at") > 0, F.try_element_at("last", F.greatest("at", F.lit(1)))).otherwise(STATES).alias("before")))
-    decoded = (blocks.join(ends, F.col("chat_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")))
-               .withColumn("states", path(F.col("lines.symbol"), F.col("before"), F.col("last"))))
-    decoded = saved(decoded.select("chat_id", "block", "lines", "states",
-                                   F.size(F.filter("states", lambda s: s % 2 == 0)).alias("starts")), "chats")
+    decoded = saved(blocks.join(ends, _same_block()).select(
+        "chat_id", "block", F.col("parts.at").alias("at"),
+        path(F.col("parts.symbols"), F.col("before"), F.col("last")).alias("lines")), "chats")
+    starts = F.element_at(F.element_at("lines", -1), -1)["turn"]
     earlier = Window.partitionBy("chat_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = decoded.select(F.col("chat_id").alias("of"), F.col("block").alias("of_block"),
-                             F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("offset"))
-    lines = (decoded.join(offsets, F.col("chat_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("of_block")))
-             .select("chat_id", "block", "offset", F.posexplode(F.arrays_zip("lines", "states")).alias("place", "at")))
-    here = Window.partitionBy("chat_id", "block").orderBy("place")
-    state = F.col("at.states")
-    lines = lines.select("chat_id", "block", "place", F.col("at.lines.text").alias("text"), state.alias("state"),
-                         (F.col("offset") + F.sum(F.when(state % 2 == 0, 1).otherwise(0)).over(here)).alias("turn"))
-    turns = lines.groupBy("chat_id", "turn").agg(
-        F.array_sort(F.collect_list(F.struct("block", "place", "state", "text"))).alias("lines"))
+    offsets = decoded.select("chat_id", "block", starts.alias("starts")).select(
+        F.col("chat_id").alias("of"), F.col("block").alias("of_block"),
+        F.coalesce(F.sum("starts").over(earlier), F.lit(0)).alias("offset"))
+    marks = (decoded.join(offsets, _same_block()).select("offset", F.explode(F.arrays_zip("at", "lines")).alias("part"))
+             .select("offset", F.col("part.at").alias("at"), F.col("part.lines").alias("lines")))
+    lines = rows.select("chat_id", "at", _texts().alias("texts")).join(marks, "at").select(
+        "chat_id", "at", "offset", F.posexplode(F.arrays_zip("texts", "lines")).alias("place", "line"))
+    turns = lines.groupBy("chat_id", (F.col("offset") + F.col("line.lines.turn")).alias("turn")).agg(F.array_sort(
+        F.collect_list(F.struct("at", "place", F.col("line.lines.state").alias("state"), F.col("line.texts").alias("text"))))
+        .alias("lines"))
     any_marker = _marker("|".join(MARKERS.values()))
     text = F.trim(F.regexp_replace(F.array_join("lines.text", "\n"), any_marker, ""))
     role = F.element_at(F.array(*map(F.lit, ROLES)), F.floor(F.col("lines")[0]["state"] / 2).cast("int") + 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from barwright.llm import transcripts
 
@@ -42,3 +43,16 @@ def test_roles_and_texts_come_back(spark):
     odd = spark.createDataFrame([(None, None, None), (1, 0, ""), (1, 0, "")], "chat_id long, part long, text string")
     assert transcripts.format_chats(odd, model).count() >= 2
     assert transcripts.format_chats(odd.limit(0), model).count() == 0
+
+
+def test_repeated_numbers_and_null_ids_make_no_large_block(spark):
+    rows = [(None, k if k % 2 else None, f"User: ask {k}?\nmore {k}") for k in range(900)]  # made up
+    rows += [(1, 0, f"User: ask {k}?\nmore {k}") for k in range(700)]
+    parts = spark.createDataFrame(rows, "chat_id long, part long, text string")
+    sizes = transcripts._placed(parts).groupBy("chat_id", "block").count().collect()
+    assert sum(r["count"] for r in sizes) == len(rows)
+    assert max(r["count"] for r in sizes) <= transcripts.PARTS_PER_BLOCK
+    model = transcripts.fit(parts.withColumn("role", F.lit("user")))
+    out = transcripts.format_chats(parts, model).collect()
+    assert sorted((r.chat_id or 0, r.text) for r in out) == sorted((c or 0, t[6:]) for c, _, t in rows)
+    assert sorted(r.turn for r in out if r.chat_id) == list(range(1, 701))
