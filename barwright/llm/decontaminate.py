@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from barwright.llm.words import WordHashes, windows
 from barwright.session import saved
 
-# Places of the words that count, for three masks over 12 words.
-MASKS = ((0, 1, 2, 4, 7, 9, 10, 11), (0, 1, 3, 5, 6, 8, 10, 11), (0, 2, 3, 4, 6, 7, 9, 11))
+# Places of the words that count, for four masks over 12 words.  The last one
+# ignores words that are 6 apart, as when every sixth word was replaced.
+MASKS = ((0, 1, 2, 4, 7, 9, 10, 11), (0, 1, 3, 5, 6, 8, 10, 11), (0, 2, 3, 4, 6, 7, 9, 11), (0, 1, 3, 4, 6, 7, 9, 11))
 SPAN = 12
 _FILTER_WORDS = 1 << 20  # of 64 bits: 8 MB, whatever the size of the benchmark
 

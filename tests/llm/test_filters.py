@@ -120,6 +120,15 @@ def test_passages_survive_replaced_words(spark, tmp_path):
     assert out.count((10, 0)) == 2
 
 
+def test_regularly_replaced_words_hide_no_passage(spark):
+    item = [f"w{k}" for k in range(60)]
+    docs = [(10 * every + first, " ".join("other" if k % every == first else w for k, w in enumerate(item)))
+            for every in range(5, 13) for first in (0, 3)]
+    found = decontaminate.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == {d for d, _ in docs}
+
+
 def test_passages_of_an_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
