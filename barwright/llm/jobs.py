@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwright.llm import (decontaminate, fingerprints, licences, mixing, near_duplicates, pages, quality,
+from barwright.llm import (decontaminate, fingerprints, licences, line_rules, mixing, near_duplicates, pages, quality,
                            secrets, shards)
 from barwright.llm.words import small, word_count
 from barwright.session import saved
@@ -146,3 +146,12 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     stored = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html")
     return pages.extract_text(stored).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it is kept once the lines
+    that its source repeats are removed."""
+    judged = line_rules.clean_lines(_documents(spark, folder, "doc_id", "text", "source"))
+    return judged.select("doc_id", *[f"rules.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
+                                                            "n_repeat_words")],
+                         F.col("rules.failed").alias("base_failed"), "rules.kept", "rules.words_left")
