@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwright.llm import (decontaminate, fingerprints, licences, line_rules, mixing, near_duplicates, pages, quality,
-                           secrets, shards)
+                           ranking, secrets, shards)
 from barwright.llm.words import small, word_count
 from barwright.session import saved
 
@@ -155,3 +155,8 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *[f"rules.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines",
                                                             "n_repeat_words")],
                          F.col("rules.failed").alias("base_failed"), "rules.kept", "rules.words_left")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    return ranking.search(_documents(spark, folder, "doc_id", "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
