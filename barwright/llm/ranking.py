@@ -24,6 +24,7 @@ from barwright.session import saved
 
 COORDINATES = 1024  # of a sketch
 _SLICE = 1000  # documents whose sketches are held at once
+_FIRST = 50  # one of so many documents is scored first
 _STEP = 16  # documents scored before the threshold is looked at again
 
 # Every byte that may stand in a term, A-Z as a-z; all others become spaces.
@@ -114,8 +115,10 @@ def _coordinate(terms: np.ndarray) -> np.ndarray:
     return (terms % np.uint64(COORDINATES)).astype(np.int64)
 
 
-def _task(queries: _Queries, weights: np.ndarray, documents: int, all_terms: int, k: int):
-    """A function that gives each query's ``k`` best documents of one task."""
+def _task(queries: _Queries, weights: np.ndarray, documents: int, all_terms: int, k: int,
+          floors: np.ndarray):
+    """A function that gives each query's ``k`` best documents of one task, if
+    they score as much as the query's floor."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list[tuple]] = [[] for _ in queries.ids]  # (-score, no id, id), ascending
         parts, id_type = _bound_parts(queries, weights), None
@@ -138,21 +141,23 @@ def _task(queries: _Queries, weights: np.ndarray, documents: int, all_terms: int
                 for q, (own, weight) in enumerate(wanted):
                     found = best[q]
                     # Of equal scores a smaller id wins, so equal bounds count.
-                    least = -found[-1][0] if len(found) == k else 1
+                    least = max(floors[q], -found[-1][0] if len(found) == k else 1)
                     open_rows = np.flatnonzero(bounds[:, q] >= least)
                     open_rows = open_rows[np.argsort(-bounds[open_rows, q], kind="stable")]
                     for at in range(0, len(open_rows), _STEP):
-                        if len(found) == k and bounds[open_rows[at], q] < -found[-1][0]:
+                        if bounds[open_rows[at], q] < least:
                             break
                         for d in open_rows[at:at + _STEP]:
                             a, b = edges[d], edges[d + 1]
                             place = np.minimum(np.searchsorted(terms[a:b], own), b - a - 1)
                             score = int((weight * impact[a:b][place])[terms[a:b][place] == own].sum())
-                            if score > 0:
+                            if score >= least:
                                 doc = batch["doc_id"][int(d)].as_py()
                                 found.append((-score, doc is None, doc))
                         found.sort(key=lambda x: x[:2] if x[1] else x)
                         del found[k:]
+                        if len(found) == k:
+                            least = max(least, -found[-1][0])
         if id_type is not None:
             out = [(query, doc, -score) for query, found in zip(queries.ids, best) for score, _, doc in found]
             yield pa.RecordBatch.from_pydict({
@@ -185,8 +190,19 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 2
                          most_terms):
         held = _document_counts(index, block.terms)
         weights = np.array([math.floor(1000 * math.log((2 * documents + 2) / (2 * n + 1))) for n in held.tolist()])
+        columns = f"query long, doc_id {id_type}, score long"
+        # The worst score that counts among a part of the documents counts among
+        # all, so it spares most of the exact scoring.
+        first = index.filter(F.pmod(F.xxhash64("terms"), F.lit(_FIRST)) == 0).mapInArrow(
+            _task(block, weights, documents, all_terms, k, np.ones(len(block.ids), np.int64)), columns)
+        least = _best(first, k).groupBy("query").agg(F.count("*").alias("n"), F.min("score").alias("least")).filter(F.col("n") == k)
+        known = {r["query"]: r["least"] for r in least.collect()}  # a row for each query of the block, at most
+        floors = np.array([known.get(q, 1) for q in block.ids], np.int64)
         found = found.union(saved(index.mapInArrow(
-            _task(block, weights, documents, all_terms, k), f"query long, doc_id {id_type}, score long"), "found"))
+            _task(block, weights, documents, all_terms, k, floors), columns), "found"))
+    return _best(found, k).join(asked.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-            .join(asked.select("query", "item_id"), "query").select("item_id", "rank", "doc_id", "score"))
+    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
