@@ -6,6 +6,11 @@ most a known number of shingles, which depends on their size.  The sketch of a
 size band is therefore cut into more blocks than that: some blocks of a linked
 pair are equal, and a join on blocks finds every linked pair.
 
+There are some blocks to spare.  Of a linked pair's equal blocks, all but one may
+be left out, if both sets leave out the same ones first: blocks with little
+content, then those that most sets share.  So a phrase or passage that many texts
+have in common brings together only texts that it dominates.
+
 Copies and near copies come in large groups.  Equal sets are joined as one; in a
 block that many sets share, each is first compared with the best connected one.
 Only sets that are then still in different components are compared with each
@@ -18,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -33,50 +39,64 @@ _ROWS = 500_000  # block rows handed over at once
 _GROUP = 1000  # sets compared with each other in one task
 _FIRST_KEYS = 16  # blocks of each set that tell where a pair has met before
 
+_DOCUMENT = pa.struct([("doc_id", pa.string()), ("text_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()),
+                       ("sketch", pa.list_(pa.int64())), ("long_sketch", pa.list_(pa.int64()))])
+_FOUND = pa.schema([("key", pa.int64()), ("set_id", pa.int64()), ("block", pa.int64()), ("spare", pa.int32()),
+                    ("document", _DOCUMENT)])
+_FOUND_COLUMNS = ("key long, set_id long, block long, spare int, document struct<doc_id:string,text_id:long,"
+                  "n_shingles:long,set_id:long,sketch:array<long>,long_sketch:array<long>>")
+
 
 def _set_id(found: np.ndarray) -> int | None:
     return int(np.uint64(xxh3_64_intdigest(found.tobytes())).view(np.int64)) if len(found) else None
 
 
-def size_bands(percent: int, largest: int) -> list[int]:
+def size_bands(percent: int) -> list[int]:
     """First size of each band; linked sets are in one band or in neighbours."""
     starts = [1]
-    while starts[-1] <= largest:
+    while starts[-1] < 1 << 40:
         starts.append(starts[-1] * 100 // percent + 1)
     return starts
 
 
 def block_counts(last_size: int, percent: int) -> tuple[int, int]:
     """Number of blocks for pairs whose smaller set has up to ``last_size``
-    shingles, and how many of the equal ones may hold less than three shingles.
+    shingles, and how many of them each set may leave out.
 
     The smaller set a and the union u have ``100 a >= percent u``, so at most
-    ``a (100 - percent) / percent`` shingles are unshared."""
+    ``a (100 - percent) / percent`` shingles are unshared.  Both are 0 if only
+    equal sets can be linked."""
     unshared = last_size * (100 - percent) // percent
-    spare = 1 + unshared // 3
-    return unshared + 1 + spare, spare
+    spare = 1 + unshared * (100 - percent) // 40
+    return (unshared + 1 + spare, spare) if unshared else (0, 0)
 
 
-def block_keys(found: np.ndarray, percent: int, starts: list[int]) -> np.ndarray:
+def block_keys(found: np.ndarray, percent: int, starts: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Join keys of a set: its sketch's blocks for its own size band and for the
-    one below, where it can be the larger set of a pair."""
+    one below, where it can be the larger set of a pair.
+
+    Blocks with fewer than two shingles are left out first.  Each key has a
+    number: twice the blocks of its band that may still be left out, plus 1 in
+    every other band."""
     band = int(np.searchsorted(starts, len(found), "right")) - 1
     flips = mixed((found & np.uint64(_BLOCK_BITS - 1)) + np.uint64(1))  # equal flips cancel out
-    keys = []
+    parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(flips)])
+    keys, spares = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
     for level in {band, max(band - 1, 0)}:
         blocks, spare = block_counts(starts[level + 1] - 1, percent)
+        if not blocks:
+            continue
         block = ((found >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)  # ascending, as found is
         ends = np.searchsorted(block, np.arange(blocks), "right")
-        parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(flips)])
         begins = np.concatenate([[0], ends[:-1]])
         filled = ends - begins
-        # Blocks with few shingles are equal by chance or for a common phrase.  A
-        # linked pair has more equal blocks than `spare`, so it needs them only if
-        # a set has more than that.
-        chosen = np.arange(blocks) if (filled < 3).sum() > spare else np.flatnonzero(filled > 2)
+        chosen = np.argsort(filled, kind="stable")
+        left_out = min(spare, int((filled < 2).sum()))
+        chosen = chosen[left_out:]
         place = mixed(np.uint64(level << 40) + chosen.astype(np.uint64))
         keys.append(mixed((parity[ends] ^ parity[begins])[chosen] + place))
-    return np.concatenate(keys).view(np.int64)
+        spares.append(np.full(len(chosen), 2 * (spare - left_out) + level % 2, np.int32))
+    return np.concatenate(keys).view(np.int64), np.concatenate(spares)
 
 
 def whole_sketch(found: np.ndarray, longs: int = _SKETCH_LONGS) -> np.ndarray:
@@ -122,74 +142,72 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     other rows.  Links are exact; only sets whose 64-bit hashes collide would be
     confused.
     """
-    texts = docs.select(F.col("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     numbered = texts.select(_text_id().alias("text_id"), "doc_id", "text")
+    starts = size_bands(percent)
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = [shingles(hashes.of(t), words) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "text_id": batch["text_id"],
-                                "n_shingles": [len(f) for f in found],
-                                "set_id": pd.array([_set_id(f) for f in found], "Int64"),
-                                "sketch": [whole_sketch(f) for f in found],
-                                "long_sketch": [long_sketch(f) for f in found]})
-
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    measured = saved(
-        numbered.withColumn("doc_id", F.col("doc_id").cast("string"))
-        .mapInPandas(measure, "doc_id string, text_id long, n_shingles long, set_id long, "
-                          "sketch array<long>, long_sketch array<long>")
-        .withColumn("doc_id", F.col("doc_id").cast(id_type)), "sets")
-    starts = size_bands(percent, measured.agg(F.max("n_shingles")).first()[0] or 1)
-    starts.append(starts[-1] * 100 // percent + 1)
-
-    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Block keys of each set.  Among the rows handed over together, only
-        one set per block is sent on to meet others; the rest name it as their
-        ``hub``, with the ``block``, and travel under a key of their own."""
-        hashes, keys, sets, seen, held = WordHashes(), [], [], set(), 0
-
-        def rows() -> pd.DataFrame:
-            key, owner = np.concatenate(keys), np.concatenate(sets)
+    def sets_and_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each document, and one for each block of each set.  Among the
+        blocks handed over together, equal ones have the column ``block``, and only
+        the first of them travels under the common key."""
+        hashes, keys, owners, spares, seen, held, count = WordHashes(), [], [], [], set(), 0, 0
+
+        def blocks() -> pa.RecordBatch:
+            key, owner = np.concatenate(keys), np.concatenate(owners)
             order = np.argsort(key, kind="stable")
-            first = np.concatenate([[True], key[order][1:] != key[order][:-1]])
-            hub, alone = np.empty_like(owner), np.empty(len(key), bool)
-            hub[order] = owner[order][np.maximum.accumulate(np.where(first, np.arange(len(key)), 0))]
-            alone[order] = first
-            return pd.DataFrame({"key": np.where(alone, key, (key ^ owner) * 31), "set_id": owner,
-                                 "hub": pd.arrays.IntegerArray(hub, alone), "block": pd.arrays.IntegerArray(key, alone)})
+            equal = key[order][1:] == key[order][:-1]
+            later, shared = np.zeros(len(key), bool), np.zeros(len(key), bool)
+            later[order[1:]] = equal
+            shared[order[1:]] = equal
+            shared[order[:-1]] |= equal
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.where(later, (key ^ owner) * 31, key)), pa.array(owner), pa.array(key, mask=~shared),
+                 pa.array(np.concatenate(spares)), pa.nulls(len(key), _DOCUMENT)], schema=_FOUND)
 
         for batch in batches:
-            for text in batch["text"]:
-                found = shingles(hashes.of(text), words)
+            rows = []
+            for doc, text_id, text in zip(batch["doc_id"], batch["text_id"], batch["text"]):
+                found = shingles(hashes.of(text.as_py()), words)
                 own = _set_id(found)
+                rows.append({"doc_id": doc, "text_id": text_id, "n_shingles": len(found), "set_id": own,
+                             "sketch": whole_sketch(found), "long_sketch": long_sketch(found)})
                 if own is None or own in seen:
                     continue
                 seen.add(own)
-                keys.append(block_keys(found, percent, starts))
-                sets.append(np.full(len(keys[-1]), own))
-                held += len(keys[-1])
+                key, spare = block_keys(found, percent, starts)
+                keys.append(key)
+                spares.append(spare)
+                owners.append(np.full(len(key), own))
+                held += len(key)
                 if held > _ROWS:
-                    yield rows()
-                    keys, sets, seen, held = [], [], set(), 0
+                    yield blocks()
+                    keys, owners, spares, seen, held = [], [], [], set(), 0
+            # Documents need no common key; theirs only spread them.
+            ids = batch["text_id"].to_numpy().view(np.uint64)
+            spread = mixed(ids + np.arange(count, count + len(ids), dtype=np.uint64)).view(np.int64)
+            count += len(ids)
+            none = pa.nulls(len(ids), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(spread), none, none, pa.nulls(len(ids), pa.int32()), pa.array(rows, _DOCUMENT)], schema=_FOUND)
         if held:
-            yield rows()
+            yield blocks()
 
-    sent = texts.select("text").mapInPandas(blocks, "key long, set_id long, hub long, block long")
     together = Window.partitionBy("key")
-    shared = (sent.withColumn("low", F.min("set_id").over(together)).withColumn("high", F.max("set_id").over(together))
-              .filter((F.col("low") != F.col("high")) | F.col("hub").isNotNull())
-              .select(F.coalesce("block", "key").alias("key"),
-                      F.explode(F.array_distinct(F.array("set_id", F.coalesce("hub", "set_id")))).alias("set_id")))
-    members = saved(shared.distinct(), "members")
+    found = saved(numbered.mapInArrow(sets_and_blocks, _FOUND_COLUMNS)
+                  .withColumn("low", F.min("set_id").over(together)).withColumn("high", F.max("set_id").over(together))
+                  .filter("low <> high OR block IS NOT NULL OR document IS NOT NULL")
+                  .select(F.coalesce("block", "key").alias("key"), "set_id", "spare", "document"), "sets")
+    measured = found.filter("document IS NOT NULL").select("document.*").withColumn(
+        "doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    members = found.filter("document IS NULL").select("key", "set_id", "spare").distinct()
+    members = saved(_rarest(saved(members, "members")), "members")
 
     # In each block, the set that shares most blocks with most others is the hub.
-    crowd = members.groupBy("key").agg(F.count("*").alias("crowd"))
+    crowd = members.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
     standing = members.join(crowd, "key").groupBy("set_id").agg(F.sum("crowd").alias("standing"))
     hubs = (members.join(standing, "set_id").groupBy("key")
             .agg(F.max(F.struct("standing", "set_id")).alias("top"), F.count("*").alias("crowd"))
-            .select("key", F.col("top.set_id").alias("hub"), F.col("top.standing").alias("standing"), "crowd"))
+            .filter("crowd > 1").select("key", F.col("top.set_id").alias("hub"), F.col("top.standing").alias("standing"), "crowd"))
     members = saved(members.join(hubs, "key"), "members")
     sketches = saved(measured.join(members.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.first("sketch").alias("sketch"), F.first("long_sketch").alias("long_sketch"), F.first("n_shingles").alias("size"), F.min("text_id").alias("text_id")), "sketches")
@@ -245,6 +263,15 @@ def link_sets(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
             .select("doc_id", "text_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
 
 
+def _rarest(members: DataFrame) -> DataFrame:
+    """``key, set_id`` without the blocks that most sets share, as far as each set
+    may leave some out.  A set with no more common blocks than that has no links."""
+    crowd = members.groupBy("key").agg(F.count("*").alias("crowd")).filter("crowd > 1")
+    commonest = Window.partitionBy("set_id", F.col("spare") % 2).orderBy(F.desc("crowd"), "key")
+    return (members.join(crowd, "key").withColumn("rank", F.row_number().over(commonest))
+            .filter(F.col("rank") > F.floor(F.col("spare") / 2)).select("key", "set_id"))
+
+
 def _sketched() -> Column:
     """Size and sketch of a set, as fields of a struct."""
     return F.struct("size", *[F.col("sketch")[i].alias(f"s{i}") for i in range(_SKETCH_LONGS)])

@@ -63,7 +63,7 @@ def test_groups_equal_all_pairs(spark, texts, tmp_path, monkeypatch, group):
 def test_linked_sets_always_share_a_key():
     rng = np.random.default_rng(3)
     for percent in (80, 85):
-        starts = near_duplicates.size_bands(percent, 10**6)
+        starts = near_duplicates.size_bands(percent)
         for _ in range(3000):
             size = int(rng.integers(2, 300))
             a = np.unique(rng.integers(0, 2**63, size).astype(np.uint64))
@@ -72,8 +72,14 @@ def test_linked_sets_always_share_a_key():
             b = np.unique(np.concatenate([a[rng.permutation(size)[less:]], rng.integers(0, 2**63, more - less).astype(np.uint64)]))
             shared = len(np.intersect1d(a, b))
             if 100 * shared >= percent * len(np.union1d(a, b)):
-                assert np.intersect1d(near_duplicates.block_keys(a, percent, starts),
-                                      near_duplicates.block_keys(b, percent, starts)).size
+                if len(a) == len(b) == shared:
+                    continue  # equal sets need no key
+                (keys_a, spare_a), (keys_b, spare_b) = (near_duplicates.block_keys(x, percent, starts) for x in (a, b))
+                _, at_a, at_b = np.intersect1d(keys_a, keys_b, return_indices=True)
+                # In one band, more blocks are equal than either set may leave out.
+                assert any((spare_a[at_a] % 2 == band).sum() > max(spare_a[spare_a % 2 == band].max(initial=0),
+                                                                   spare_b[spare_b % 2 == band].max(initial=0)) // 2
+                           for band in (0, 1))
 
 
 def test_one_of_each_group_stays(spark, texts):
