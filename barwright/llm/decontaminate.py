@@ -22,23 +22,28 @@ from barwright.session import saved
 # ignores words that are 6 apart, as when every sixth word was replaced.
 MASKS = ((0, 1, 2, 4, 7, 9, 10, 11), (0, 1, 3, 5, 6, 8, 10, 11), (0, 2, 3, 4, 6, 7, 9, 11), (0, 1, 3, 4, 6, 7, 9, 11))
 SPAN = 12
+_REPLACEABLE = 5  # words of the shortest item in which one may be replaced
 _FILTER_WORDS = 1 << 20  # of 64 bits: 8 MB, whatever the size of the benchmark
 
 
 def _masks(lengths: list[int]) -> list[tuple[int, ...]]:
-    """The spaced masks, and a full one for every length of a shorter item."""
-    return [*MASKS, *[tuple(range(n)) for n in lengths]]
+    """The spaced masks, and own ones for every length of a short item: three that
+    each ignore every third word, so that one of them ignores a replaced word."""
+    own = [tuple(k for k in range(n) if n < _REPLACEABLE or k % 3 != ignored)
+           for n in lengths for ignored in (range(3) if n >= _REPLACEABLE else (0,))]
+    return [*MASKS, *own]
 
 
-def _item_windows(masks: list[tuple[int, ...]]):
+def _item_windows(longest: int):
+    """Seeds of the items; up to ``longest`` words, an item must match as a whole."""
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
             for item, text in zip(batch["item_id"], batch["text"]):
                 words = hashes.of(text)
-                own = masks[:len(MASKS)] if len(words) >= SPAN else [m for m in masks[len(MASKS):] if len(m) == len(words)]
-                for mask in own:
-                    found = windows(words, mask).view(np.int64)
+                short = len(words) <= longest
+                for mask in _masks([len(words)])[len(MASKS):] if short else MASKS:
+                    found = windows(words, mask).view(np.int64)[:1 if short else None]
                     yield pd.DataFrame({"item_id": item, "seed": found, "at": np.arange(len(found))})
     return rows
 
@@ -66,16 +71,17 @@ def _best_stretch(same: np.ndarray) -> tuple[int, int]:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
-                  shortest_item: int = 5) -> DataFrame:
+                  shortest_item: int = 1) -> DataFrame:
     """Passages of ``benchmark`` (``item_id, text``) in ``docs`` (``doc_id,
     text``): one row for each document and item, ``doc_id, item_id, first_word,
     n_words, n_same``, its longest overlap.
 
-    An overlap has ``least_words`` equal words, or the whole item if that has
-    fewer, and at most one replaced word for every three equal ones.  Items of
-    fewer than ``shortest_item`` words are too common to tell anything and match
-    nothing; null and empty texts hold no passage.  Repeated rows give repeated
-    results.
+    An overlap has ``least_words`` equal words, and at most one replaced word for
+    every three equal ones.  Items with no more words than that must be there as a
+    whole, with one replaced word at most, and with none in items of fewer than
+    five words.  Items of fewer than ``shortest_item`` words match nothing; null and
+    empty texts hold no passage.  Repeated documents give repeated results, repeated
+    items don't; items without an id are one item.
 
     A filter of 8 MB with the benchmark's seeds keeps other windows from being
     shuffled; hits are then joined exactly, so the benchmark may be of any size.
@@ -83,12 +89,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     spark = docs.sparkSession
     size = F.size(F.filter(F.split(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+"), lambda w: w != ""))
     # Ids pass through Python as text, where integers next to nulls would lose digits.
-    items = benchmark.select(F.col("item_id").cast("string"), "text").filter(size >= shortest_item)
-    lengths = sorted(r[0] for r in items.select(size.alias("n")).filter(F.col("n") < SPAN).distinct().collect())
+    listed = saved(benchmark.select(F.col("item_id").alias("id"), "text").filter(size >= shortest_item)
+                   .withColumn("item_id", F.monotonically_increasing_id().cast("string")), "items")
+    items = listed.select("item_id", "text")
+    lengths = sorted(r[0] for r in items.select(size.alias("n")).filter((F.col("n") > 0) & (F.col("n") <= least_words))
+                     .distinct().collect())
     masks = _masks(lengths)
-    item_type = benchmark.schema["item_id"].dataType.simpleString()
     doc_type = docs.schema["doc_id"].dataType.simpleString()
-    seeds = saved(items.mapInPandas(_item_windows(masks), "item_id string, seed long, at long"), "seeds")
+    seeds = saved(items.mapInPandas(_item_windows(least_words), "item_id string, seed long, at long"), "seeds")
     bits = (seeds.select("seed").mapInPandas(_bits, "word long, bits long")
             .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow())
     table = np.zeros(_FILTER_WORDS, np.uint64)
@@ -136,9 +144,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
                 skipped = first - shift
                 length = min(len(item) - skipped, len(words))
                 same = np.asarray(words[:length]) == np.asarray(item[skipped:skipped + length])
-                start, end = _best_stretch(same)
+                whole = len(item) <= least_words
+                start, end = (0, len(same)) if whole else _best_stretch(same)
                 n_same = int(same[start:end].sum())
-                if n_same >= min(least_words, len(item)):
+                if n_same >= (len(item) - (len(item) >= _REPLACEABLE) if whole else least_words):
                     out.append((row, doc, item_id, first + start, end - start, n_same))
             yield pd.DataFrame(out, columns=["row", "doc_id", "item_id", "first_word", "n_words", "n_same"])
 
@@ -149,7 +158,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13,
     passages = pairs.mapInPandas(compare, "row long, doc_id string, item_id string, "
                                           "first_word long, n_words long, n_same long")
     best = F.max(F.struct("n_same", "n_words", (-F.col("first_word")).alias("back"))).alias("best")
-    return (passages.groupBy("row", "doc_id", "item_id").agg(best)
-            .select(F.col("doc_id").cast(doc_type), F.col("item_id").cast(item_type),
+    return (passages.join(listed.select("item_id", "id"), "item_id").groupBy("row", "doc_id", "id").agg(best)
+            .select(F.col("doc_id").cast(doc_type), F.col("id").alias("item_id"),
                     (-F.col("best.back")).alias("first_word"),
                     F.col("best.n_words").alias("n_words"), F.col("best.n_same").alias("n_same")))

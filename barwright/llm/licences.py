@@ -73,8 +73,8 @@ def _automaton() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
     for phrases, base in ((NOTICE_PHRASES, False), (BASE_PHRASES, True)):
         for phrase, label in phrases.items():
-            automaton.add_word(f" {phrase} ", (label, len(phrase) + 2, base))
-    automaton.add_word(f" {TAG} ", (None, len(TAG) + 2, False))
+            automaton.add_word(f" {phrase} ", (label, phrase.count(" ") + 2, base))
+    automaton.add_word(f" {TAG} ", (None, 0, False))
     automaton.make_automaton()
     return automaton
 
@@ -150,13 +150,14 @@ def scan(text: str) -> dict:
     """All licence statements of one text."""
     words = text.encode("utf-8", "replace").translate(_WORD_BYTES).split()
     line = f" {b' '.join(words).decode('utf-8', 'replace')} "
-    places, tagged = [], False
-    for end, (label, length, base) in _automaton().iter(line):
+    places, tagged, spaces, at = [], False, 0, 0
+    for end, (label, own_spaces, base) in _automaton().iter(line):  # ends ascend
+        spaces += line.count(" ", at, end + 1)
+        at = end + 1
         if label is None:
             tagged = True
         else:
-            places.append({"label": label, "word": line.count(" ", 0, end - length + 1),
-                           "base": base})
+            places.append({"label": label, "word": spaces - own_spaces, "base": base})
     expressions = []
     if tagged:
         expressions = [e for m in _TAGGED.finditer(text) if (e := evaluate(m[1]))]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 # A draw has 63 bits; its highest 12 place it in one of 4096 buckets.
 _BUCKET_SHIFT = 51
+_SEED = 71  # of the choice among equal rows
 
 
 def draw(columns: Sequence[str], seed: int) -> Column:
@@ -52,10 +53,12 @@ def targets(sized: DataFrame, weights: Sequence[float], share: float, max_epochs
 
 def repetitions(sized: DataFrame, planned: DataFrame) -> DataFrame:
     """Add to each source's target how its documents are repeated: ``whole``
-    times each, and once more if their draw is at most ``cutoff``.
+    times each, once more if their draw is below ``cutoff``, and ``part`` of the
+    rows at the cutoff.
 
     ``sized`` has ``source``, ``size`` and ``draw``.  Documents are taken by
-    ascending draw until the fraction is filled, to the nearest document.  The
+    ascending draw until the fraction is filled, to the nearest document; of equal
+    rows, which share a draw, as many are taken as fit (``part``).  The
     cutoff is found in two steps, among buckets of draws and then inside one
     bucket, so that a source with most of the rows isn't sorted as a whole.
     """
@@ -70,21 +73,26 @@ def repetitions(sized: DataFrame, planned: DataFrame) -> DataFrame:
                .join(rest, F.col("source").eqNullSafe(F.col("of")))
                .filter((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("in_bucket")))
                .select("of", F.col("bucket").alias("crossed"), (F.col("rest") - F.col("before")).alias("left")))
-    by_draw = Window.partitionBy("of").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    taken = F.sum("size").over(by_draw) - F.col("size") / 2 <= F.col("left")
+    by_draw = Window.partitionBy("of").orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+    room = F.col("left") - F.coalesce(F.sum("sizes").over(by_draw), F.lit(0))
+    fitting = F.when(F.col("sizes") > 0, F.floor(room * F.col("rows") / F.col("sizes") + 0.5)).otherwise(F.col("rows"))
     cutoffs = (sized.join(crossed, F.col("source").eqNullSafe(F.col("of")) & (bucket == F.col("crossed")))
-               .select("of", "crossed", "draw", taken.alias("taken"))
-               .groupBy("of", "crossed").agg(F.max(F.when(F.col("taken"), F.col("draw"))).alias("last"))
-               .select("of", F.coalesce("last", F.shiftleft("crossed", _BUCKET_SHIFT) - 1).alias("cutoff")))
+               .groupBy("of", "crossed", "left", "draw").agg(F.count("*").alias("rows"), F.sum("size").alias("sizes"))
+               .withColumn("part", F.least(F.lit(1.0), F.greatest(F.lit(0.0), fitting / F.col("rows"))))
+               .groupBy("of", "crossed").agg(F.max(F.when(F.col("part") > 0, F.struct("draw", "part"))).alias("last"))
+               .select("of", F.coalesce("last.draw", F.shiftleft("crossed", _BUCKET_SHIFT)).alias("cutoff"),
+                       F.coalesce("last.part", F.lit(0.0)).alias("part")))
     return (planned.join(cutoffs, F.col("source").eqNullSafe(F.col("of")), "left")
             .select("source", "source_size", "target", "whole",
-                    F.coalesce("cutoff", F.lit(-1).cast("long")).alias("cutoff")))
+                    F.coalesce("cutoff", F.lit(-1).cast("long")).alias("cutoff"),
+                    F.coalesce("part", F.lit(0.0)).alias("part")))
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``copies`` (how often the mix takes the row), ``source_size`` and
     ``target`` to rows with ``source`` and ``draw``."""
     plan = plan.withColumnRenamed("source", "__of")
-    copies = F.col("whole") + (F.col("draw") <= F.col("cutoff")).cast("long")
+    at_cutoff = (F.col("draw") == F.col("cutoff")) & ((F.col("part") == 1) | (F.rand(_SEED) < F.col("part")))
+    copies = F.col("whole") + ((F.col("draw") < F.col("cutoff")) | at_cutoff).cast("long")
     return (rows.join(plan, F.col("source").eqNullSafe(F.col("__of")))
-            .withColumn("copies", copies).drop("__of", "whole", "cutoff"))
+            .withColumn("copies", copies).drop("__of", "whole", "cutoff", "part"))

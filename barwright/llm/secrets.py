@@ -59,10 +59,13 @@ def spans_of(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[d
     found = [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    base = list(found)
+    base = sorted(found, reverse=True)
+    covered = 0  # the furthest end of the base spans that start before a run's end
     for m in _RUN.finditer(text):
         start, end = m.span()
-        if is_known(m[0]) or any(a < end and start < b for a, _, b in base):
+        while base and base[-1][0] < end:
+            covered = max(covered, base.pop()[2])
+        if covered > start or is_known(m[0]):
             continue
         if end - start <= max_ratio * len(encoding.encode_ordinary(m[0])):
             found.append((start, 3, end))

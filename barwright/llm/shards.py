@@ -26,20 +26,35 @@ _ROW_BITS = 33  # of monotonically_increasing_id, the place within its partition
 _EXACT = 1_000_000_000  # largest population that numpy draws from
 
 
+def _draw_count(rng: np.random.Generator, size: int, others: int, drawn: int) -> int:
+    """How many of ``drawn`` rows come from a group of ``size`` rows, with
+    ``others`` beside it.  The law is inverted from the ratios of neighbouring
+    probabilities, over 12 standard deviations around the likeliest count; what
+    lies beyond is less than a double can tell from 0."""
+    total = size + others
+    if total == 0:
+        return 0
+    likeliest = (drawn + 1) * (size + 1) // (total + 2)
+    spread = (drawn * (size / total) * (others / total) * (total - drawn) / max(total - 1, 1)) ** 0.5
+    reach = int(12 * spread) + 40
+    low, high = max(0, drawn - others, likeliest - reach), min(size, drawn, likeliest + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    ratios = np.log(size - k) + np.log(drawn - k) - np.log(k + 1) - np.log(others - drawn + k + 1)
+    logs = np.concatenate([[0.0], np.cumsum(ratios)])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return low + int(np.searchsorted(below, rng.random() * below[-1], "right"))
+
+
 def draw_counts(rng: np.random.Generator, sizes: np.ndarray, drawn: int) -> np.ndarray:
-    """How many of ``drawn`` rows come from each of the groups with ``sizes``.
-    Populations of a billion rows and more use a rounded normal law, whose
-    counts are as exact in their sums."""
+    """How many of ``drawn`` rows come from each of the groups with ``sizes``, by
+    the multivariate hypergeometric law."""
     if sizes.sum() < _EXACT:
         return rng.multivariate_hypergeometric(sizes, drawn, method="marginals")
     out, rest = np.zeros_like(sizes), int(sizes.sum())
     for k, size in enumerate(map(int, sizes)):
-        others = rest - size
-        p = size / rest if rest else 0.0
-        spread = (drawn * p * (1 - p) * (rest - drawn) / max(rest - 1, 1)) ** 0.5
-        guess = round(rng.normal(drawn * p, spread))
-        out[k] = min(max(guess, drawn - others, 0), size, drawn)
-        rest, drawn = others, drawn - int(out[k])
+        rest -= size
+        out[k] = _draw_count(rng, size, rest, drawn)
+        drawn -= int(out[k])
     return out
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from hashlib import sha256
+from math import comb
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -40,8 +42,8 @@ def test_shards_are_exact_and_gapless(spark, folder):
     sizes = [len(s) for s in slots.values()]
     assert max(sizes) - min(sizes) <= 1
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert Counter((r.doc_id, r.size) for r in out) == \
-        Counter((i, len((t or "").encode()) + 16) for i, t, *_ in rows)
+    assert Counter((r.doc_id, r.size, r.text_crc32) for r in out) == \
+        Counter((i, len((t or "").encode()) + 16, crc32((t or "").encode())) for i, t, *_ in rows)
 
 
 def test_blocks_fill_shards_and_repeat_alike(spark):
@@ -63,6 +65,16 @@ def test_counts_follow_the_hypergeometric_law():
     assert abs(np.var(seen) - 30 * (1 / 3) * (2 / 3) * 90 / 119) < 0.6
 
 
+def test_single_counts_follow_the_exact_law():
+    rng = np.random.default_rng(8)
+    for size, others, drawn in ((7, 5, 6), (1, 9, 3), (40, 3, 41), (300, 700, 100), (5, 0, 3), (0, 4, 2), (0, 0, 0)):
+        total = comb(size + others, drawn)
+        law = {k: comb(size, k) * comb(others, drawn - k) / total for k in range(min(size, drawn) + 1) if drawn - k <= others}
+        seen = Counter(shards._draw_count(rng, size, others, drawn) for _ in range(4000))
+        assert set(seen) <= set(law)
+        assert all(abs(seen[k] / 4000 - p) < 4.5 * (p * (1 - p) / 4000) ** 0.5 + 1e-9 for k, p in law.items())
+
+
 def test_draw_counts_beyond_a_billion():
     sizes = np.array([2_000_000_000, 1_000_000_000, 5])
     drawn = shards.draw_counts(np.random.default_rng(0), sizes, 600_000_000)
@@ -105,6 +117,14 @@ def test_mix_meets_the_water_filling_targets(spark, folder):
     assert sorted(map(str, again)) == sorted(map(str, out))
 
 
+def test_equal_rows_are_taken_in_part(spark, tmp_path):
+    rows = [(1, "ten words " * 5, "a", None, None)] * 400 + [(2, "a few words more", "b", None, None)] * 300
+    out = jobs.source_mix(spark, write(spark, tmp_path, rows)).collect()
+    for source in "ab":
+        own = [r for r in out if r.source == source]
+        assert sum(r.taken for r in own) == pytest.approx(own[0].target, rel=0.1)
+
+
 def test_mix_of_nothing(spark):
     empty = spark.createDataFrame([], "source string, size long, draw long")
     assert mixing.repetitions(empty, mixing.targets(empty, (1,), 1.5, 2)).count() == 0

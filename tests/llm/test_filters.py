@@ -111,7 +111,7 @@ def test_passages_survive_replaced_words(spark, tmp_path):
             expected.add((doc, k))
     docs += [(90, " ".join(items[2][:11] + words(40))), (91, "too short"), (92, " ".join(items[3][100:114])),
              (None, " ".join(items[0])), (10, docs[3][1])]
-    expected |= {(92, 3), (None, 0)}
+    expected |= {(92, 3), (None, 0), (91, 5)}
     bench = [(k, " ".join(i)) for k, i in enumerate(items)] + [(None, None), (77, "")]
     spark.createDataFrame([(*d, 1) for d in docs], "doc_id long, text string, row int").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame(bench, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -129,6 +129,22 @@ def test_regularly_replaced_words_hide_no_passage(spark):
     assert {r.doc_id for r in found.collect()} == {d for d, _ in docs}
 
 
+def test_short_items_are_found_with_a_replaced_word(spark):
+    items = [[f"i{n}x{k}" for k in range(n)] for n in range(1, 18)]
+    docs = []
+    for item in items:
+        n = len(item)
+        for replaced in [None, *range(n)]:
+            copy = ["other" if k == replaced else w for k, w in enumerate(item)]
+            docs.append((100 * n + (99 if replaced is None else replaced), " ".join(["x", *copy, "y"])))
+    bench = spark.createDataFrame([(None if len(i) == 9 else len(i), " ".join(i)) for i in items], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontaminate.find_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()}
+    assert {f for f in found if f[0] < 1400} == {(d, None if d // 100 == 9 else d // 100) for d, _ in docs
+                                                if d < 1400 and (d >= 500 or d % 100 == 99)}
+    assert {(1499, 14), (1599, 15), (1699, 16), (1799, 17)} <= found
+
+
 def test_passages_of_an_empty_benchmark(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")
     none = spark.createDataFrame([], "item_id long, text string")
