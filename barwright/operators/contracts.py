@@ -158,9 +158,11 @@ def rows_sorting_before_previous(rows: DataFrame, key_cols: list[str], order_col
 
 # --------------------------------------------------------- bar contract
 
-def _bar_counts(bars: DataFrame, types: dict[str, DataType]) -> DataFrame:
-    """One row of per-rule counts over the whole table (group key 0)."""
-    g = bars.withColumn(GROUP, F.lit(0))
+def _bar_counts(bars: DataFrame, types: dict[str, DataType], group: str | None = None) -> DataFrame:
+    """Per-rule counts: one row over the whole table (group key 0), or one for
+    each value of ``group``, each checked as a table of its own."""
+    g = bars if group else bars.withColumn(GROUP, F.lit(0))
+    key = group or GROUP
     aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
     for c in BAR_COLUMNS:
         if c in types:
@@ -187,23 +189,22 @@ def _bar_counts(bars: DataFrame, types: dict[str, DataType]) -> DataFrame:
         bad = (h < F.greatest(o, lo, c)) | (lo > F.least(o, h, c))
         aggs.append(_count_if(present & bad).alias("B14__"))
     # A global aggregate gives one row even for an empty table.
-    counts = bars.agg(*aggs).withColumn(GROUP, F.lit(0))
+    counts = bars.groupBy(group).agg(*aggs) if group else bars.agg(*aggs).withColumn(GROUP, F.lit(0))
 
     if "event_ts" in types and "symbol" in types:
-        dup = (g.where(F.col("event_ts").isNotNull() & F.col("symbol").isNotNull())
-               .groupBy(GROUP, "event_ts", "symbol").agg(F.count(F.lit(1)).alias("_n"))
-               .groupBy(GROUP).agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0))
-                                   .alias("B4__")))
-        counts = counts.join(dup, GROUP, "left")
+        keyed = g.where(F.col("event_ts").isNotNull() & F.col("symbol").isNotNull())
+        dup = (keyed.groupBy(key, "event_ts", "symbol").agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy(key).agg(F.sum(F.when(F.col("_n") > 1, F.col("_n")).otherwise(0))
+                                 .alias("B4__")))
+        counts = counts.join(dup, key, "left")
         if POSITION in types:
-            keyed = g.where(F.col("event_ts").isNotNull() & F.col("symbol").isNotNull())
-            in_symbol = (rows_sorting_before_previous(keyed, [GROUP, "symbol"], [POSITION],
+            in_symbol = (rows_sorting_before_previous(keyed, [key, "symbol"], [POSITION],
                                               ["event_ts"])
-                         .groupBy(GROUP).agg(F.sum("_c_before").alias("B10__")))
-            whole = (rows_sorting_before_previous(keyed, [GROUP], [POSITION],
+                         .groupBy(key).agg(F.sum("_c_before").alias("B10__")))
+            whole = (rows_sorting_before_previous(keyed, [key], [POSITION],
                                           ["symbol", "event_ts"])
                      .withColumnRenamed("_c_before", "B13__"))
-            counts = counts.join(in_symbol, GROUP, "left").join(whole, GROUP, "left")
+            counts = counts.join(in_symbol, key, "left").join(whole, key, "left")
     return counts
 
 
@@ -253,7 +254,7 @@ def _report(counts: DataFrame, rules: list[Rule], group_cols: list[str]) -> Data
             .select(*group_cols, "_e.rule", "_e.column_name", "_e.violations"))
 
 
-def _verdict(counts: DataFrame, rules: list[Rule], group_cols: list[str]) -> DataFrame:
+def _verdict(counts: DataFrame, rules: list[Rule], group_cols: list[str | Column]) -> DataFrame:
     """First failing rule per group, as (passed, rule, message)."""
     rule: Column = F.lit(None).cast("string")
     message: Column = F.lit(None).cast("string")
@@ -281,6 +282,16 @@ def bar_contract_verdict(bars: DataFrame) -> DataFrame:
     return _verdict(counts, rules, [])
 
 
+def delivery_verdicts(bars: DataFrame) -> DataFrame:
+    """The bar contract for each delivery: ``snapshot_id, n_rows, passed, rule,
+    message``.  A delivery is all rows with one ``snapshot_id``, compared exactly;
+    rows without one belong to none.  Order rules need ``position``."""
+    types = column_types(bars)
+    counts = _bar_counts(bars.where(F.col("snapshot_id").isNotNull()), types, "snapshot_id")
+    rules = _bar_rules(types, set(counts.columns))
+    return _verdict(counts, rules, ["snapshot_id", F.col("_rows").alias("n_rows")])
+
+
 def check_bar_schema(bars: DataFrame) -> None:
     """Raise ``ValueError`` when column names (case-sensitive) or types break
     the bar contract.  Reads the schema only; no job runs."""

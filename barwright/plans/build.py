@@ -10,29 +10,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barwright.operators import audits, contracts, vintage
 from barwright.operators import features as feat
 from barwright.operators import labels as lab
+from barwright.plans.ingest import ingest_csv_exports
 from barwright.plans.sql import LABELS_CTE, PIT_FEATURES_CTE, RESOLVED_BARS_CTE, TRAINING_CTE
 from barwright.schemas import (
+    BAR_COLUMNS,
     BASIC_VERSION,
     DEFAULT_GENERATED_AT,
     PIT_VERSION,
 )
-from barwright.sources.files import read_table
+from barwright.session import run_dir
+from barwright.sources.files import read_table, with_file_position
 
 
 def bars_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "market_bars")
 
 
+def checked_bars(bars: DataFrame, strict: bool, rejects_dir: str) -> DataFrame:
+    """``bars`` for a build.  Strict builds take all or nothing: one row that
+    breaks the bar contract stops them with the first broken rule's message.
+    Other builds leave invalid rows out, and those are written to ``rejects_dir``
+    with the rule each one breaks."""
+    if strict:
+        contracts.validate_market_bars(with_file_position(bars))
+    else:
+        audits.quarantine_rows(bars).write.parquet(rejects_dir)
+    return bars
+
+
 # ------------------------------------------------------------ snapshots
 
 def pit_feature_snapshot(spark: SparkSession, base_dir: str,
                          feature_set_version: str = PIT_VERSION,
-                         generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
+                         generated_at=DEFAULT_GENERATED_AT, strict: bool = False,
+                         rejects_dir: str | None = None) -> DataFrame:
     """Eight trailing features per resolved valid bar, complete rows only."""
-    return feat.build_pit_snapshot(bars_table(spark, base_dir), feature_set_version,
-                                   generated_at)
+    bars = checked_bars(bars_table(spark, base_dir), strict, rejects_dir or run_dir(spark, "rejected_bars"))
+    return feat.build_pit_snapshot(bars, feature_set_version, generated_at)
 
 
 PIT_FEATURE_SNAPSHOT_SQL = "WITH " + PIT_FEATURES_CTE + "\nSELECT * FROM pit_snapshot"
@@ -40,10 +57,20 @@ PIT_FEATURE_SNAPSHOT_SQL = "WITH " + PIT_FEATURES_CTE + "\nSELECT * FROM pit_sna
 
 def basic_feature_snapshot(spark: SparkSession, base_dir: str,
                            feature_set_version: str = BASIC_VERSION,
-                           generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
+                           generated_at=DEFAULT_GENERATED_AT, strict: bool = False,
+                           rejects_dir: str | None = None) -> DataFrame:
     """Four basic features per resolved valid bar, finite rows only."""
-    return feat.build_basic_snapshot(bars_table(spark, base_dir), feature_set_version,
-                                     generated_at)
+    bars = checked_bars(bars_table(spark, base_dir), strict, rejects_dir or run_dir(spark, "rejected_bars"))
+    return feat.build_basic_snapshot(bars, feature_set_version, generated_at)
+
+
+def vintage_feature_snapshot(spark: SparkSession, base_dir: str,
+                             feature_set_version: str = PIT_VERSION,
+                             generated_at=DEFAULT_GENERATED_AT, strict: bool = False,
+                             rejects_dir: str | None = None) -> DataFrame:
+    """The point-in-time features that were known when each bar first arrived."""
+    bars = checked_bars(bars_table(spark, base_dir), strict, rejects_dir or run_dir(spark, "rejected_bars"))
+    return vintage.build_vintage_snapshot(bars, feature_set_version, generated_at)
 
 
 BASIC_FEATURE_SNAPSHOT_SQL = "WITH " + RESOLVED_BARS_CTE + """,
@@ -244,3 +271,19 @@ def training_set(spark: SparkSession, base_dir: str,
 
 
 TRAINING_SET_SQL = "WITH " + TRAINING_CTE + "\nSELECT * FROM training"
+
+
+def all_source_training_set(spark: SparkSession, base_dir: str,
+                            feature_set_version: str = PIT_VERSION,
+                            generated_at=DEFAULT_GENERATED_AT, out_dir: str | None = None) -> DataFrame:
+    """The training set of the stored bars and the CSV exports as one history.
+
+    Written to ``out_dir``: rejected files, lines and bars with their reasons, and
+    the training set itself (``training``)."""
+    out = out_dir or run_dir(spark, "all_source_training_set")
+    stored = checked_bars(bars_table(spark, base_dir), False, out + "/rejected_bars")
+    exported = spark.read.parquet(ingest_csv_exports(read_table(spark, base_dir, "bar_csv_lines"), out))
+    rows = training_rows(stored.select(*BAR_COLUMNS).unionByName(exported.select(*BAR_COLUMNS)),
+                         feature_set_version, generated_at)
+    rows.write.parquet(out + "/training")
+    return spark.read.schema(rows.schema).parquet(out + "/training")

@@ -124,10 +124,14 @@ def merge_bars(table: VersionedTable, batch: DataFrame) -> int:
     return table.commit(latest_per_key(combined))
 
 
-def bar_upsert_merge(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the delivered bars into the curated table and return it."""
+def bar_upsert_merge(spark: SparkSession, base_dir: str, target: str | None = None,
+                     rejects_dir: str | None = None) -> DataFrame:
+    """Merge the delivered bars into the curated table and return it.  Invalid rows
+    are written to ``rejects_dir`` with the rule each one breaks."""
     table = VersionedTable(spark, target or run_dir(spark, "bar_upsert_merge"), BAR_SCHEMA)
-    merge_bars(table, read_table(spark, base_dir, "market_bars"))
+    bars = read_table(spark, base_dir, "market_bars")
+    audits.quarantine_rows(bars).write.parquet(rejects_dir or run_dir(spark, "rejected_bars"))
+    merge_bars(table, bars)
     return table.read()
 
 

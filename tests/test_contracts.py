@@ -133,14 +133,14 @@ def contracts_snapshot_schema():
     return StructType([
         StructField("event_ts", TimestampNTZType()), StructField("symbol", StringType()),
         StructField("snapshot_id", StringType()), StructField("feature_set_version", StringType()),
-        StructField("generated_at", TimestampType()), StructField("return_5d", DoubleType())])
+        StructField("generated_at", TimestampType()), StructField("spread", DoubleType())])
 
 
 def two_row_snapshot():
-    d = dt.datetime
-    stamp = d(2026, 1, 6, tzinfo=UTC)
-    return [(d(2024, 1, 1, 9, 30), "KEVO.T1", "snap", "v1", stamp, 0.01),
-            (d(2024, 1, 2, 9, 30), "KEVO.T1", "snap", "v1", stamp, 0.02)]
+    """Two made-up stored rows of one symbol with one feature."""
+    built = dt.datetime(2025, 11, 20, 6, 15, tzinfo=UTC)
+    return [(dt.datetime(2025, 11, 17, 16), "RUDA.T2", "week_47", "ranges_a", built, 3.75),
+            (dt.datetime(2025, 11, 19, 16), "RUDA.T2", "week_47", "ranges_a", built, -1.5)]
 
 
 def snap_verdict(spark, rows, schema=None):
@@ -159,8 +159,8 @@ def test_snapshot_clean_passes(spark):
     ("C3", "duplicate primary keys", lambda r: [r[0], r[0]]),
     ("C6", "symbol cannot contain blank values", lambda r: [(r[0][0], "  ") + r[0][2:], r[1]]),
     ("C7", "rows must be ordered by symbol and event_ts", lambda r: [r[1], r[0]]),
-    ("C10", "return_5d must contain finite values", lambda r: [r[0][:5] + (math.inf,), r[1]]),
-    ("C10", "return_5d must contain finite values", lambda r: [r[0][:5] + (None,), r[1]]),
+    ("C10", "spread must contain finite values", lambda r: [r[0][:5] + (math.inf,), r[1]]),
+    ("C10", "spread must contain finite values", lambda r: [r[0][:5] + (None,), r[1]]),
 ])
 def test_snapshot_row_rules(spark, rule, message, mutate):
     assert snap_verdict(spark, mutate(two_row_snapshot())) == (False, rule, message)
@@ -171,9 +171,9 @@ def test_snapshot_schema_rules(spark):
     no_feature = [r[:5] for r in rows]
     schema = StructType(contracts_snapshot_schema().fields[:5])
     assert snap_verdict(spark, no_feature, schema)[1] == "C8"
-    text_rows, text_schema = replace_column(rows, contracts_snapshot_schema(), "return_5d",
+    text_rows, text_schema = replace_column(rows, contracts_snapshot_schema(), "spread",
                                             ["x", "y"], StringType())
-    assert snap_verdict(spark, text_rows, text_schema) == (False, "C9", "return_5d must be numeric")
+    assert snap_verdict(spark, text_rows, text_schema) == (False, "C9", "spread must be numeric")
     ts_rows, ts_schema = replace_column(rows, contracts_snapshot_schema(), "event_ts",
                                         ["a", "b"], StringType())
     assert snap_verdict(spark, ts_rows, ts_schema) == (False, "C4", "event_ts must be datetime")
@@ -181,7 +181,7 @@ def test_snapshot_schema_rules(spark):
 
 def test_two_versions_of_one_bar_pass(spark):
     rows = two_row_snapshot()
-    both = [rows[0], rows[0][:3] + ("v2",) + rows[0][4:], rows[1]]
+    both = [rows[0], rows[0][:3] + ("ranges_b",) + rows[0][4:], rows[1]]
     assert snap_verdict(spark, both) == (True, None, None)
 
 
