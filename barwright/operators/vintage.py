@@ -36,12 +36,13 @@ def bar_versions(bars: DataFrame) -> DataFrame:
             .withColumn("replaced_at", F.lead("ingested_at").over(key.orderBy("ingested_at"))))
 
 
-def _predecessors(late: DataFrame, series: DataFrame) -> DataFrame:
+def _predecessors(late: DataFrame, series: DataFrame, length: int) -> DataFrame:
     """``symbol, at, known_at, event_ts``: for each bar of ``late`` the last nine
-    earlier ones of ``series`` that were known at its ``known_at``."""
+    earlier ones of ``series`` that were known at its ``known_at``.  The first
+    search reaches over ``length`` to twice as many bars."""
     open_bars = late.select("symbol", F.col("event_ts").alias("at"), "known_at", F.col("place").alias("at_place"))
     series = series.select("symbol", "event_ts", "place", F.col("known_at").alias("delivered"))
-    found, length = None, _FIRST_BLOCK
+    found, bar = None, ["symbol", "at", "known_at"]
     while not open_bars.isEmpty():
         def block(place: str) -> Column:
             return F.floor(F.col(place) / length)
@@ -51,20 +52,40 @@ def _predecessors(late: DataFrame, series: DataFrame) -> DataFrame:
                   .join(first, ["symbol", "block"]).where(F.col("first") <= F.col("known_at"))
                   .join(series.withColumn("block", block("place")), ["symbol", "block"])
                   .where((F.col("place") < F.col("at_place")) & (F.col("delivered") <= F.col("known_at"))))
-        latest = Window.partitionBy("symbol", "at").orderBy(F.desc("place"))
+        latest = Window.partitionBy(*bar).orderBy(F.desc("place"))
         nearest = saved(looked.withColumn("rank", F.row_number().over(latest)).where(F.col("rank") <= PIT_HISTORY)
-                        .select("symbol", "at", "known_at", "event_ts", "rank"), "vintage")
+                        .select(*bar, "event_ts", "rank"), "vintage")
         # Done with nine bars found, or with none before the blocks.
-        full = nearest.where(F.col("rank") == PIT_HISTORY).select("symbol", "at")
-        rest = open_bars.where(block("at_place") > 1).join(full, ["symbol", "at"], "left_anti")
-        open_bars = saved(rest.select("symbol", "at", "known_at", "at_place"), "vintage")
-        done = nearest.join(open_bars.select("symbol", "at"), ["symbol", "at"], "left_anti").drop("rank")
+        full = nearest.where(F.col("rank") == PIT_HISTORY).select(bar)
+        rest = open_bars.where(block("at_place") > 1).join(full, bar, "left_anti")
+        open_bars = saved(rest.select(*bar, "at_place"), "vintage")
+        done = nearest.join(open_bars.select(bar), bar, "left_anti").drop("rank")
         found = done if found is None else found.union(done)
         length *= 8
     return found if found is not None else series.limit(0).select(
         "symbol", F.col("event_ts").alias("at"), F.col("delivered").alias("known_at"), "event_ts")
 
 
+def features_as_known(asked: DataFrame, series: DataFrame, versions: DataFrame,
+                      first_search: int = PIT_HISTORY + 1) -> DataFrame:
+    """The bars of ``asked`` as they were known at its ``known_at``, with the
+    point-in-time features of what was known then (null where that history is short).
+
+    ``asked`` and ``series`` have ``event_ts, symbol, known_at, place``; ``series``
+    holds every bar once, with its first delivery, and ``versions`` comes from
+    ``bar_versions``.  A bar may be asked for at several times.
+    """
+    own = asked.select("symbol", F.col("event_ts").alias("at"), F.col("known_at").alias("seen_at"), "event_ts")
+    history = (_predecessors(asked, series, first_search).withColumnRenamed("known_at", "seen_at")
+               .select(*own.columns).union(own)
+               .join(versions.drop("known_at"), ["symbol", "event_ts"])
+               .where((F.col("ingested_at") <= F.col("seen_at"))
+                      & (F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("seen_at")))))
+    for stage in pit_stages(Window.partitionBy("symbol", "at", "seen_at").orderBy("event_ts")):
+        history = history.withColumns(stage)
+    return history.where(F.col("event_ts") == F.col("at")).withColumnRenamed("seen_at", "known_at")
+
+
 def vintage_series(bars: DataFrame) -> DataFrame:
     """Every valid bar as it first arrived, with the point-in-time features of what
     was known then (null where that history is short)."""
@@ -81,14 +102,7 @@ def vintage_series(bars: DataFrame) -> DataFrame:
                 & F.coalesce(F.col("_replaced") > F.col("known_at"), F.lit(True)))
     columns = ["event_ts", "symbol", "snapshot_id", "known_at", *PIT_FEATURES]
     late = series.where(~in_order)
-    own = late.select("symbol", F.col("event_ts").alias("at"), F.col("known_at").alias("seen_at"), "event_ts")
-    history = (_predecessors(late, series).withColumnRenamed("known_at", "seen_at").select(*own.columns).union(own)
-               .join(versions.drop("known_at"), ["symbol", "event_ts"])
-               .where((F.col("ingested_at") <= F.col("seen_at"))
-                      & (F.col("replaced_at").isNull() | (F.col("replaced_at") > F.col("seen_at")))))
-    for stage in pit_stages(Window.partitionBy("symbol", "at").orderBy("event_ts")):
-        history = history.withColumns(stage)
-    searched = history.where(F.col("event_ts") == F.col("at")).withColumnRenamed("seen_at", "known_at")
+    searched = features_as_known(late, series, versions, _FIRST_BLOCK)
     return series.where(in_order).select(columns).union(saved(searched.select(columns), "vintage"))
 
 

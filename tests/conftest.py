@@ -9,7 +9,7 @@ import pytest
 from barwright.session import build_session
 
 TABLES = ["market_bars", "bar_csv_lines", "feature_snapshots", "snapshot_manifest",
-          "walk_forward_folds"]
+          "walk_forward_folds", "model_predictions"]
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,7 @@ from tests.frames import assert_matches_sql
 MODULES = ["barwright.plans.build", "barwright.plans.quality", "barwright.plans.modeling",
            "barwright.plans.ingest", "barwright.plans.monitor",
            "barwright.plans.incremental", "barwright.streaming.bars", "barwright.plans.deliveries",
-           "barwright.plans.refresh"]
+           "barwright.plans.refresh", "barwright.plans.evaluation"]
 
 
 def _cases():
