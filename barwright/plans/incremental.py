@@ -1,14 +1,12 @@
 """Keeping curated bars and a table derived from them current as deliveries
 arrive, one batch at a time, with restart safety.
 
-A batch is folded in by merging its valid rows into the curated bar table
-(latest ingestion wins, so a replay changes nothing) and then recomputing
-the derived rows of the symbols it touched, from the earliest bar time it
-touched onwards.  Earlier rows cannot change: features only look back, and a
-label changes only on the bar just before a new one, which the lower bound
-includes.  The derived table's commit log records every batch folded in;
-a batch already recorded is skipped, which makes both replays after a stop
-and re-runs of a stream batch harmless.
+Both tables are stored by month of bar time.  A batch rewrites the months of its
+own bars, and then the derived rows within reach of them: a feature looks back over
+a fixed number of bars, a label at the next one.  A small table with the number of
+bars of every symbol and month tells which months these are, and which ones hold
+the bars needed as context; no others are read or written.  Replaying a batch
+changes nothing, and one already recorded with the derived table is skipped.
 """
 
 from __future__ import annotations
@@ -16,86 +14,84 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from barwright.operators import features as feat
-from barwright.operators.resolve import latest_per_key, valid_bar_rows
+from barwright.operators.resolve import valid_bar_rows
+from barwright.plans.ingest import merge_bars
 from barwright.plans.sql import PIT_FEATURES_CTE
-from barwright.plans.storage import VersionedTable
-from barwright.schemas import (
-    BAR_COLUMNS,
-    BAR_SCHEMA,
-    DEFAULT_GENERATED_AT,
-    PIT_SNAPSHOT_SCHEMA,
-    PIT_VERSION,
-)
-from barwright.session import checkpointed, run_dir
+from barwright.plans.storage import MonthlyTable, month_of, months_in
+from barwright.schemas import BAR_SCHEMA, DEFAULT_GENERATED_AT, PIT_SNAPSHOT_SCHEMA, PIT_VERSION
+from barwright.session import run_dir, saved
 from barwright.sources.files import read_table
 
-# Touched-symbol tables up to this many rows are broadcast.
-MAX_BROADCAST_SYMBOLS = 1_000_000
+_COUNTS = StructType([StructField("event_ts", TimestampNTZType()), StructField("symbol", StringType()),
+                      StructField("n", LongType())])
+
+
+def _month_start() -> Column:
+    return F.date_trunc("month", "event_ts").cast("timestamp_ntz").alias("event_ts")
+
+
+def mark_reach(counts: DataFrame, marked: str, into: str, later: int, earlier: int) -> DataFrame:
+    """Add ``into``: whether a month of a symbol is ``marked``, or has bars among the
+    ``later`` ones after a marked month or the ``earlier`` ones before it.
+
+    ``counts`` has a row with ``n`` bars for each symbol and month (``event_ts``)."""
+    months = Window.partitionBy("symbol").orderBy("event_ts")
+    before, after = months.rowsBetween(Window.unboundedPreceding, -1), months.rowsBetween(1, Window.unboundedFollowing)
+    placed = counts.withColumn("_end", F.sum("n").over(months)).withColumn("_start", F.col("_end") - F.col("n"))
+    since = F.col("_start") - F.max(F.when(F.col(marked), F.col("_end"))).over(before)
+    until = F.min(F.when(F.col(marked), F.col("_start"))).over(after) - F.col("_end")
+    near = F.col(marked) | F.coalesce(since < later, F.lit(False)) | F.coalesce(until < earlier, F.lit(False))
+    return placed.withColumn(into, near).drop("_start", "_end")
 
 
 class CuratedSeries:
     """Curated bars plus one derived per-bar table, updated per batch.
 
-    ``derive(bars)`` maps resolved bars to derived rows keyed by
-    (event_ts, symbol).  ``looks_ahead`` says whether a derived row reads
-    the next bar (labels), so that the bar before a change is redone too.
+    ``derive(bars)`` maps resolved bars to derived rows of ``schema``, keyed by
+    (event_ts, symbol).  A derived row depends on its bar, the ``back`` bars of the
+    symbol before it and the ``ahead`` bars after it.
     """
 
-    def __init__(self, spark: SparkSession, root: str,
-                 derive: Callable[[DataFrame], DataFrame], looks_ahead: bool,
-                 derived_schema=None):
-        self.spark = spark
-        self.bars = VersionedTable(spark, root + "/bars", BAR_SCHEMA)
-        self.derived = VersionedTable(spark, root + "/derived", derived_schema)
-        self.derive = derive
-        self.looks_ahead = looks_ahead
-
-    def done(self) -> set[str]:
-        return set(self.derived.committed_inputs())
+    def __init__(self, spark: SparkSession, root: str, derive: Callable[[DataFrame], DataFrame],
+                 schema: StructType, back: int = 0, ahead: int = 0):
+        self.bars = MonthlyTable(spark, root + "/bars", BAR_SCHEMA)
+        self.counts = MonthlyTable(spark, root + "/counts", _COUNTS)
+        self.derived = MonthlyTable(spark, root + "/derived", schema)
+        self.derive, self.back, self.ahead = derive, back, ahead
 
     def fold(self, batch: DataFrame, batch_id: str | list[str]) -> bool:
         """Fold one batch in; False when it was folded in before.  A batch id
         may be a list, as for a group of delivered snapshots."""
         ids = [batch_id] if isinstance(batch_id, str) else list(batch_id)
-        if set(ids) <= self.done():
+        if set(ids) <= set(self.derived.inputs(F.col("input").isin(ids))):
             return False
-        incoming = valid_bar_rows(batch)
-        current = self.bars.read()
-        merged = incoming if current is None else current.select(*BAR_COLUMNS).unionByName(incoming)
-        self.bars.commit(latest_per_key(merged), ids)
-        bars_now = self.bars.read()
-
-        touched = incoming.groupBy("symbol").agg(F.min("event_ts").alias("_from"))
-        touched = checkpointed(touched)
-        side = F.broadcast(touched) if touched.count() <= MAX_BROADCAST_SYMBOLS else touched
-        history = bars_now.join(side, "symbol")
-        bound = touched
-        if self.looks_ahead:
-            before = (history.where(F.col("event_ts") < F.col("_from"))
-                      .groupBy("symbol").agg(F.max("event_ts").alias("_prev")))
-            bound = (touched.join(before, "symbol", "left")
-                     .select("symbol", F.coalesce("_prev", "_from").alias("_from")))
-            bound = checkpointed(bound)
-            side = F.broadcast(bound) if touched.count() <= MAX_BROADCAST_SYMBOLS else bound
-        derived = self.derive(history.select(*BAR_COLUMNS))
-        fresh = (derived.join(side, "symbol")
-                 .where(F.col("event_ts") >= F.col("_from")).select(*derived.columns))
-        old = self.derived.read()
-        if old is None:
-            result = fresh
-        else:
-            kept = (old.join(side, "symbol", "left")
-                    .where(F.col("_from").isNull() | (F.col("event_ts") < F.col("_from")))
-                    .select(*old.columns))
-            result = kept.unionByName(fresh.select(*old.columns))
-        self.derived.commit(result, ids)
+        incoming = saved(valid_bar_rows(batch), "incoming")
+        touched = saved(incoming.select("symbol", _month_start()).distinct().withColumn("touched", F.lit(True)), "touched")
+        months = merge_bars(self.bars, incoming)
+        self.counts.replace(self.bars.read(months).groupBy(_month_start(), "symbol").agg(F.count("*").alias("n")), months)
+
+        counts = self.counts.read().join(touched.select("symbol").distinct(), "symbol", "left_semi")
+        counts = counts.join(touched, ["symbol", "event_ts"], "left").fillna(False, ["touched"])
+        near = mark_reach(counts, "touched", "changed", later=self.back, earlier=self.ahead)
+        near = mark_reach(near, "changed", "read", later=self.ahead, earlier=self.back).where("read")
+        near = saved(near.select("symbol", "event_ts", month_of().alias("month"), "changed"), "near")
+        changed = near.where("changed").select("symbol", "month")
+
+        def of(rows: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
+            return rows.withColumn("month", month_of()).join(wanted, ["symbol", "month"], how).select(*rows.columns)
+
+        context = of(self.bars.read(months_in(near)), near.select("symbol", "month"), "left_semi")
+        fresh = of(self.derive(context).select(*self.derived.schema.names), changed, "left_semi")
+        months = months_in(near.where("changed"))
+        self.derived.replace(of(self.derived.read(months), changed, "left_anti").union(fresh), months, ids)
         return True
 
-    def read(self) -> DataFrame | None:
+    def read(self) -> DataFrame:
         return self.derived.read()
 
 
@@ -127,11 +123,12 @@ class IncrementalSnapshotJob:
         self.series = CuratedSeries(
             spark, root,
             lambda b: feat.build_pit_snapshot(b, feature_set_version, generated_at),
-            looks_ahead=False, derived_schema=PIT_SNAPSHOT_SCHEMA)
+            PIT_SNAPSHOT_SCHEMA, back=feat.PIT_HISTORY)
 
     def pending(self) -> list[str]:
-        done = self.series.done()
-        return [s for s in complete_snapshots(self.manifest) if s not in done]
+        listed = complete_snapshots(self.manifest)
+        done = set(self.series.derived.inputs(F.col("input").isin(listed)))
+        return [s for s in listed if s not in done]
 
     def report_unlisted(self) -> str:
         """Write the bars whose snapshot id the manifest does not list."""
@@ -153,7 +150,7 @@ class IncrementalSnapshotJob:
         while self.run(snapshots_per_run):
             pass
 
-    def features(self) -> DataFrame | None:
+    def features(self) -> DataFrame:
         return self.series.read()
 
 
@@ -168,8 +165,7 @@ def incremental_snapshot_job(spark: SparkSession, base_dir: str, out_dir: str |
                                  generated_at=generated_at)
     job.report_unlisted()
     job.run(None)
-    out = job.features()
-    return out if out is not None else spark.createDataFrame([], PIT_SNAPSHOT_SCHEMA)
+    return job.features()
 
 
 INCREMENTAL_SNAPSHOT_JOB_SQL = "WITH " + PIT_FEATURES_CTE.replace(

@@ -21,7 +21,7 @@ from barwright.operators.resolve import (
     valid_bar_rows,
 )
 from barwright.plans.sql import PIT_FEATURES_CTE, RESOLVED_BARS_CTE, VALID_BARS_CTE
-from barwright.plans.storage import VersionedTable
+from barwright.plans.storage import MonthlyTable, months_in
 from barwright.schemas import (
     BAR_COLUMNS,
     BAR_SCHEMA,
@@ -114,21 +114,23 @@ def csv_line_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- curated bars
 
-def merge_bars(table: VersionedTable, batch: DataFrame) -> int:
-    """Fold a batch of deliveries into the curated table: invalid rows never
-    enter, and per key the latest ingestion wins.  Replaying a batch, or
-    merging batches in any split and order, gives the same table."""
+def merge_bars(table: MonthlyTable, batch: DataFrame) -> list[str]:
+    """Fold a batch of deliveries into the curated table, and return the months
+    rewritten for it.  Invalid rows never enter, and per key the latest ingestion
+    wins.  Replaying a batch, or merging batches in any split and order, gives the
+    same table."""
     incoming = valid_bar_rows(batch)
-    current = table.read()
-    combined = incoming if current is None else current.select(*BAR_COLUMNS).unionByName(incoming)
-    return table.commit(latest_per_key(combined))
+    months = months_in(incoming)
+    if months:
+        table.replace(latest_per_key(table.read(months).unionByName(incoming)), months)
+    return months
 
 
 def bar_upsert_merge(spark: SparkSession, base_dir: str, target: str | None = None,
                      rejects_dir: str | None = None) -> DataFrame:
     """Merge the delivered bars into the curated table and return it.  Invalid rows
     are written to ``rejects_dir`` with the rule each one breaks."""
-    table = VersionedTable(spark, target or run_dir(spark, "bar_upsert_merge"), BAR_SCHEMA)
+    table = MonthlyTable(spark, target or run_dir(spark, "bar_upsert_merge"), BAR_SCHEMA)
     bars = read_table(spark, base_dir, "market_bars")
     audits.quarantine_rows(bars).write.parquet(rejects_dir or run_dir(spark, "rejected_bars"))
     merge_bars(table, bars)

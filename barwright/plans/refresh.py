@@ -6,10 +6,7 @@ a new one under the session's shared folder.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -18,66 +15,11 @@ from barwright.operators import audits
 from barwright.operators.features import PIT_HISTORY, pit_stages, stamp_and_keep_complete
 from barwright.operators.resolve import bar_series
 from barwright.plans.sql import PIT_FEATURES_CTE
+from barwright.plans.storage import MonthlyTable, month_of, months_in
 from barwright.schemas import BAR_KEY, DEFAULT_GENERATED_AT, PIT_FEATURES, PIT_SNAPSHOT_SCHEMA, PIT_VERSION
 from barwright.session import run_dir, saved
 from barwright.sources.files import read_table
 
-_LOG = "turn long, month string, folder string"
-
-
-def month_of(event_ts: str = "event_ts") -> Column:
-    """The calendar month of a bar time as text; ``none`` for null."""
-    return F.coalesce(F.date_format(event_ts, "yyyy-MM"), F.lit("none"))
-
-
-class MonthlyTable:
-    """A table of rows with ``event_ts`` whose months are replaced one by one.
-
-    New content of a month goes to a new folder.  One append to the log then makes
-    all months written together current, so a stop before it leaves the table as it
-    was, and no file is ever replaced or removed.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
-
-    def _current(self) -> dict[str, tuple[int, str]]:
-        """Turn and folder of each month: a row for each month, however many bars."""
-        try:
-            log = self.spark.read.schema(_LOG).json(f"{self.path}/_months")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return {}
-        newest = log.groupBy("month").agg(F.max(F.struct("turn", "folder")).alias("newest"))
-        return {r["month"]: tuple(r["newest"]) for r in newest.collect()}
-
-    def is_new(self) -> bool:
-        return not self._current()
-
-    def files(self) -> dict[str, str]:
-        """The folder that holds each month."""
-        return {m: f"{self.path}/{folder}/month={m}" for m, (_, folder) in self._current().items() if folder}
-
-    def read(self, months: list[str] | None = None) -> DataFrame:
-        """All rows, or those of some months."""
-        paths = [p for m, p in self.files().items() if months is None or m in months]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def replace(self, rows: DataFrame, months: list[str] | None = None) -> None:
-        """Make ``rows`` the content of ``months``, by default of those they are in."""
-        folder = f"rows-{uuid.uuid4().hex}"
-        (rows.select(*self.schema.names, month_of().alias("month")).repartitionByRange("month", *BAR_KEY)
-         .write.partitionBy("month").parquet(f"{self.path}/{folder}"))
-        stored = self.spark.read.schema("month string").parquet(f"{self.path}/{folder}")
-        written = [r[0] for r in stored.distinct().collect()]
-        turn = 1 + max((t for t, _ in self._current().values()), default=0)
-        entries = [(turn, m, folder if m in written else None) for m in months or written]
-        self.spark.createDataFrame(entries, _LOG).coalesce(1).write.mode("append").json(f"{self.path}/_months")
-
-
 # ------------------------------------------------- rows made stale by new bars
 
 def stale_features(bars: DataFrame, stored: DataFrame, generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
@@ -108,7 +50,7 @@ def restated_feature_refresh(spark: SparkSession, base_dir: str, path: str | Non
     if table.is_new():
         table.replace(read_table(spark, base_dir, "feature_snapshots").where(F.col("feature_set_version") == PIT_VERSION))
     rebuilt = saved(stale_features(read_table(spark, base_dir, "market_bars"), table.read(), generated_at), "rebuilt")
-    months = [r[0] for r in rebuilt.select(month_of()).distinct().collect()]
+    months = months_in(rebuilt)
     if months:
         kept = table.read(months).join(rebuilt.select(*BAR_KEY), BAR_KEY, "left_anti").select(*PIT_SNAPSHOT_SCHEMA.names)
         table.replace(kept.union(rebuilt.select(*PIT_SNAPSHOT_SCHEMA.names)), months)

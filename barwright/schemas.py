@@ -76,6 +76,14 @@ BAR_SCHEMA = StructType([
     StructField("ingested_at", TimestampType()),
 ])
 
+LABEL_SCHEMA = StructType([
+    StructField("event_ts", TimestampNTZType()),
+    StructField("symbol", StringType()),
+    StructField("snapshot_id", StringType()),
+    StructField(VOLATILITY_TARGET, DoubleType()),
+    StructField(DIRECTION_TARGET, LongType()),
+])
+
 SNAPSHOT_META_SCHEMA = StructType([
     StructField("event_ts", TimestampNTZType()),
     StructField("symbol", StringType()),

@@ -2,10 +2,10 @@
 
 The bar files are read as a stream with the declared bar schema.  Each
 micro-batch goes through ``foreachBatch``: invalid rows are written to a
-quarantine folder keyed by batch id (a replayed batch overwrites its own
-folder, so restarts never duplicate quarantine rows), valid rows are merged
-into the curated bar table, and the derived feature or label rows of the
-touched symbols are recomputed and upserted.  The stream checkpoint and the
+quarantine folder that the batch's commit names (so restarts never duplicate
+quarantine rows), valid rows are merged into the curated bar table, and the
+feature or label rows within reach of them are recomputed and upserted.  Only the
+months of bar time that change are rewritten.  The stream checkpoint and the
 tables' commit logs live under one folder, so a stopped job resumes where
 it left off.
 """
@@ -16,13 +16,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwright.operators import audits
 from barwright.operators import features as feat
 from barwright.operators import labels as lab
 from barwright.plans.incremental import CuratedSeries
 from barwright.plans.sql import LABELS_CTE, PIT_FEATURES_CTE, RESOLVED_BARS_CTE
-from barwright.schemas import BAR_COLUMNS, BAR_SCHEMA, DEFAULT_GENERATED_AT, PIT_VERSION
+from barwright.schemas import BAR_COLUMNS, BAR_SCHEMA, DEFAULT_GENERATED_AT, LABEL_SCHEMA, PIT_SNAPSHOT_SCHEMA, PIT_VERSION
 from barwright.session import run_dir
 
 
@@ -55,24 +56,21 @@ def _quarantine(batch: DataFrame, root: str, batch_id: int) -> str:
 def _fold_with_quarantine(series: CuratedSeries, batch: DataFrame, root: str,
                           batch_id: int) -> None:
     key = f"batch-{batch_id}"
-    if key in series.done():
+    if series.derived.inputs(F.col("input") == key):
         return
     folder = _quarantine(batch, root, batch_id)
     series.fold(batch, [key, folder])
 
 
-def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+def quarantined_rows(spark: SparkSession, series: CuratedSeries, root: str) -> DataFrame:
     """Rejected rows of every committed batch of a stream folder."""
-    from barwright.plans.storage import VersionedTable
-    folders = [i for i in VersionedTable(spark, root + "/derived").committed_inputs()
-               if i.startswith("quarantine/")]
+    folders = series.derived.inputs(F.col("input").startswith("quarantine/"))
     return spark.read.parquet(*[f"{root}/{f}" for f in folders])
 
 
 def maintain_curated_bars(spark: SparkSession, stream: DataFrame, root: str) -> CuratedSeries:
     """Quarantine invalid rows and upsert valid ones into the curated table."""
-    series = CuratedSeries(spark, root, lambda bars: bars, looks_ahead=False,
-                           derived_schema=BAR_SCHEMA)
+    series = CuratedSeries(spark, root, lambda bars: bars, BAR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _fold_with_quarantine(series, batch, root, batch_id)
@@ -87,7 +85,7 @@ def maintain_features(spark: SparkSession, stream: DataFrame, root: str,
     """Keep the point-in-time feature table current under late and restated bars."""
     series = CuratedSeries(
         spark, root, lambda bars: feat.build_pit_snapshot(bars, feature_set_version, generated_at),
-        looks_ahead=False)
+        PIT_SNAPSHOT_SCHEMA, back=feat.PIT_HISTORY)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _fold_with_quarantine(series, batch, root, batch_id)
@@ -100,7 +98,7 @@ def maintain_labels(spark: SparkSession, stream: DataFrame, root: str) -> Curate
     """Emit both next-bar labels once a bar's next bar has arrived."""
     series = CuratedSeries(
         spark, root, lambda bars: lab.labels_from_returns(lab.next_bar_returns(bars)),
-        looks_ahead=True)
+        LABEL_SCHEMA, ahead=1)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _fold_with_quarantine(series, batch, root, batch_id)

@@ -12,7 +12,6 @@ from barwright.operators import audits
 from barwright.operators import features as feat
 from barwright.operators import labels as lab
 from barwright.plans.incremental import IncrementalSnapshotJob
-from barwright.plans.storage import VersionedTable
 from barwright.sources import csv_lines
 from barwright.sources.files import with_file_position
 from tests.bars import bar, daily_bars, days, frame
@@ -48,8 +47,7 @@ def test_backlog_equals_snapshots_one_by_one(spark, tmp_path):
         job = IncrementalSnapshotJob(spark, bars, manifest, f"{tmp_path}/{name}", generated_at="2025-05-01T00:00:00Z")
         job.run_all(step)
         results.append(job.features().toPandas())
-        assert spark.read.json(f"{tmp_path}/{name}/derived/_commits").count() == 3
-        assert VersionedTable(spark, f"{tmp_path}/{name}/derived").committed_inputs() == ["snap_0", "snap_1", "snap_2"]
+        assert job.series.derived.inputs(F.lit(True)) == ["snap_0", "snap_1", "snap_2"]
     assert len(results[0]) > 0
     assert_same_rows(*results)
 

@@ -57,9 +57,9 @@ def test_stream_in_batches_with_a_restart(spark, sf001, tmp_path, kind):
         expected = lab.labels_from_returns(
             lab.next_bar_returns(read_table(spark, sf001, "market_bars"))).toPandas()
     assert_same_rows(result[list(expected.columns)], expected)
-    assert len([i for i in series.done() if i.startswith("batch-")]) == 4
+    assert len(series.derived.inputs(F.col("input").startswith("batch-"))) == 4
     from barwright.plans import quality
-    quarantined = streaming.quarantined_rows(spark, root).count()
+    quarantined = streaming.quarantined_rows(spark, series, root).count()
     assert quarantined == quality.bar_quarantine(spark, sf001).count()
 
 
@@ -67,7 +67,7 @@ def test_replayed_batch_changes_nothing(spark, sf001, tmp_path):
     from barwright.operators import features as feat
     series = incremental.CuratedSeries(
         spark, str(tmp_path), lambda b: feat.build_pit_snapshot(b, generated_at="2026-01-06T00:00:00Z"),
-        looks_ahead=False)
+        PIT_SNAPSHOT_SCHEMA, back=feat.PIT_HISTORY)
     bars = read_table(spark, sf001, "market_bars")
     assert series.fold(bars, "only")
     first = series.read().toPandas()

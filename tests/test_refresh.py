@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
 from barwright.functions.timeutil import instant_literal
-from barwright.operators.features import build_pit_snapshot
+from barwright.operators.features import PIT_HISTORY, build_pit_snapshot
+from barwright.operators.labels import labels_from_returns, next_bar_returns
 from barwright.plans import refresh
-from barwright.schemas import DEFAULT_GENERATED_AT, PIT_SNAPSHOT_SCHEMA
+from barwright.plans.incremental import CuratedSeries
+from barwright.schemas import DEFAULT_GENERATED_AT, LABEL_SCHEMA, PIT_SNAPSHOT_SCHEMA
 from barwright.sources.files import read_table
+from tests.bars import bar, frame
 from tests.frames import assert_same_rows
 
 
@@ -43,3 +47,28 @@ def test_a_second_refresh_finds_nothing(spark, sf001, tmp_path):
     before = month_files(table)
     assert refresh.restated_feature_refresh(spark, sf001, path, later).count() == 0
     assert month_files(table) == before
+
+
+def test_a_late_bar_changes_rows_in_reach_and_no_other_months(spark, tmp_path):
+    # Made-up bars, one every ten days, so that ten bars span several months.
+    days = [dt.datetime(2021, 1, 1) + dt.timedelta(days=10 * k) for k in range(60)]
+    rows = [bar(d, s, 10 + k % 5, 20, 5, 9 + k % 7, 100 + k % 11) for s in ("KEVO", "PRUL") for k, d in enumerate(days)]
+    early = rows[:20] + rows[21:]
+    late = bar(days[20], "KEVO", 11, 21, 5, 17, 500, ingested=dt.datetime(2024, 1, 1))
+
+    def features(bars):
+        return build_pit_snapshot(bars, generated_at=DEFAULT_GENERATED_AT)
+
+    def labels(bars):
+        return labels_from_returns(next_bar_returns(bars))
+
+    for name, derive, schema, back, ahead in (("features", features, PIT_SNAPSHOT_SCHEMA, PIT_HISTORY, 0),
+                                              ("labels", labels, LABEL_SCHEMA, 0, 1)):
+        series = CuratedSeries(spark, f"{tmp_path}/{name}", derive, schema, back, ahead)
+        series.fold(frame(spark, early), "first")
+        before = month_files(series.derived)
+        series.fold(frame(spark, [late]), "late")
+        assert_same_rows(series.read().toPandas(), derive(frame(spark, [*early, late])).toPandas())
+        reach = days[19 - ahead:22 + back]  # from the two other bars of that month
+        changed = {m for m, f in month_files(series.derived).items() if f != before[m]}
+        assert changed == {f"{d:%Y-%m}" for d in reach}
