@@ -1,8 +1,8 @@
 """Chat turns recovered from raw transcripts, in one canonical form.
 
 A hidden Markov model over lines knows who speaks and whether a line starts a
-turn; what it sees of a line is its speaker marker, its length and whether it
-asks.  Viterbi's best path is exact for transcripts of any length: they are cut
+turn; what it sees of a line is its speaker marker, its length, whether it asks and
+whether it is the first of a part.  Viterbi's best path is exact for transcripts of any length: they are cut
 into blocks, each block is reduced to the best score between any two states at
 its borders, and the paths inside the blocks follow from those.
 """
@@ -26,7 +26,7 @@ MARKERS = {
     "assistant": "assistant|ai|bot|agent|model|answer|a",
 }
 STATES = 2 * len(ROLES)  # role r starts a turn in state 2 r and goes on in 2 r + 1
-SYMBOLS = 4 * (len(ROLES) + 1)
+SYMBOLS = 8 * (len(ROLES) + 1)
 PARTS_PER_BLOCK = 200
 _PATHS = pa.list_(pa.list_(pa.struct([("state", pa.int32()), ("turn", pa.int32())])))
 
@@ -35,12 +35,14 @@ def _marker(names: str) -> str:
     return rf"(?i)^\s*[#*<|\[]*\s*({names})\s*(?:[|\]*]*\s*[:>]|\])[|\]>*\s]*"
 
 
-def symbol(line: Column) -> Column:
-    """What the model sees of a line, as a number below ``SYMBOLS``."""
+def symbol(line: Column, place: Column) -> Column:
+    """What the model sees of a line, as a number below ``SYMBOLS``; it is odd for the
+    first line of a part."""
     marker = F.lit(0)
     for k, role in enumerate(ROLES, 1):
         marker = F.when(line.rlike(_marker(MARKERS[role])), k).otherwise(marker)
-    return marker * 4 + (F.length(line) > 200).cast("int") * 2 + F.rtrim(line).endswith("?").cast("int")
+    return (marker * 8 + (F.length(line) > 200).cast("int") * 4 + F.rtrim(line).endswith("?").cast("int") * 2
+            + (place == 0).cast("int"))
 
 
 def _placed(parts: DataFrame, *more: str) -> DataFrame:
@@ -67,8 +69,10 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     line, to each state) and of symbols in each state.
 
     ``labelled`` has ``chat_id, part, text, role``, one turn a part; parts with
-    other roles are left out.  The model has a few hundred numbers, counted over
-    all labelled lines.
+    other roles are left out.  Each line counts twice: as it stands, and as it would in
+    a transcript that is all one part.  So the model knows that a part starts a turn,
+    and still finds turns inside parts by their markers.  It has a few hundred numbers,
+    counted over all labelled lines.
     """
     code = F.lit(None).cast("int")
     for k, role in enumerate(ROLES):
@@ -87,7 +91,9 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                           before.alias("before")).groupBy("before", "state", "symbol").count().collect()
     moves, seen = np.full((STATES + 1, STATES), 0.1), np.full((STATES, SYMBOLS), 0.1)
     for row in counts:
+        unparted = row["symbol"] if row["before"] == STATES else row["symbol"] & ~1
         seen[row["state"], row["symbol"]] += row["count"]
+        seen[row["state"], unparted] += row["count"]
         moves[row["before"], row["state"]] += row["count"]
     return (np.log(moves / moves.sum(1, keepdims=True)), np.log(seen / seen.sum(1, keepdims=True)))
 

@@ -28,18 +28,25 @@ def test_blocks_give_the_best_path_of_the_whole():
 
 def test_roles_and_texts_come_back(spark):
     rng = np.random.default_rng(1)
+    styles = [("User: ", "Assistant: "), ("Q: ", "A: "), ("[Human]: ", "**AI**: "), ("", "")]
     rows, expected = [], {}
     for chat in range(60):
-        names = [("User: ", "Assistant: "), ("Q: ", "A: "), ("[Human]: ", "**AI**: ")][chat % 3]
-        for turn in range(450 if chat == 7 else 4):  # one transcript spans several blocks
+        for turn in range(450 if chat == 9 else 4):  # one transcript spans several blocks
             text = f"line {rng.integers(99)}" + ("?" if turn % 2 == 0 else ".\nmore of it\nand more.")
-            rows.append((chat, turn, names[turn % 2] + text, ("user", "assistant")[turn % 2]))
+            rows.append((chat, turn, styles[chat % 4][turn % 2] + text, ("user", "assistant")[turn % 2]))
             expected[chat, turn + 1] = (rows[-1][3], text)
     schema = "chat_id long, part long, text string, role string"
-    model = transcripts.fit(spark.createDataFrame([r for r in rows if r[0] % 2], schema))
+    # The model is fitted on every other four chats; the rest have the same styles.
+    model = transcripts.fit(spark.createDataFrame([r for r in rows if r[0] // 4 % 2], schema))
     out = transcripts.format_chats(spark.createDataFrame(rows, schema).drop("role"), model).collect()
     assert {(r.chat_id, r.turn): (r.role, r.text) for r in out} == expected
     assert out[0].rendered == f"<|{out[0].role}|>\n{out[0].text}<|end|>"
+
+    # Transcripts that are one text need markers.
+    whole = [(c, 0, "\n".join(r[2] for r in rows if r[0] == c)) for c in range(60) if c % 4 < 3]
+    out = transcripts.format_chats(spark.createDataFrame(whole, "chat_id long, part long, text string"), model).collect()
+    assert {(r.chat_id, r.turn): (r.role, r.text) for r in out} == {k: v for k, v in expected.items() if k[0] % 4 < 3}
+
     odd = spark.createDataFrame([(None, None, None), (1, 0, ""), (1, 0, "")], "chat_id long, part long, text string")
     assert transcripts.format_chats(odd, model).count() >= 2
     assert transcripts.format_chats(odd.limit(0), model).count() == 0
