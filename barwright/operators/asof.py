@@ -28,25 +28,18 @@ from pyspark.sql import functions as F
 
 from barwright.session import checkpointed
 from barwright.functions.timeutil import ntz_micros
-from barwright.operators.series import DEFAULT_BROADCAST_KEYS, key_extents, series_columns
-
-_ROWS_PER_CHUNK = 1_000_000
+from barwright.operators.series import CHUNK, cut_into_chunks, rows_per_chunk_of, series_columns
 
 
 def _latest_index_at_or_before(bars: DataFrame, groups: DataFrame) -> DataFrame:
     """Bars with ``_i0``: index of the latest group time <= bar time."""
-    spark = bars.sparkSession
-    rows_per_chunk = int(spark.conf.get("barwright.series.rowsPerChunk", None) or _ROWS_PER_CHUNK)
     union = (groups.select("symbol", F.col("event_ts").alias("_t"), F.lit(0).alias("_tag"),
                            F.col("_idx"), F.lit(None).cast("timestamp_ntz").alias("_bar_ts"))
              .unionByName(bars.select("symbol", F.col("event_ts").alias("_t"), F.lit(1).alias("_tag"),
                                       F.lit(None).cast("long").alias("_idx"),
                                       F.col("event_ts").alias("_bar_ts"))))
     union = union.withColumn("_o", ntz_micros("_t"))
-    extents = key_extents(union, "symbol", F.col("_o"), rows_per_chunk).cache()
-    side = F.broadcast(extents) if extents.count() <= DEFAULT_BROADCAST_KEYS else extents
-    chunked = union.join(side, "symbol").withColumn(
-        "_c", F.floor((F.col("_o") - F.col("_s_lo")) / F.col("_s_width")).cast("long"))
+    chunked = cut_into_chunks(union, "symbol", "_o", rows_per_chunk_of(bars))[0].withColumnRenamed(CHUNK, "_c")
     # Features sort before bars at equal times, so "at or before" includes equal.
     running = Window.partitionBy("symbol", "_c").orderBy("_t", "_tag").rowsBetween(
         Window.unboundedPreceding, 0)

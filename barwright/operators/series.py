@@ -4,18 +4,15 @@ A window partitioned by symbol puts every bar of a symbol into one task; a
 symbol with a large share of all rows (an intraday series, say) would then
 stall the job.  ``series_columns`` first measures each key (one partial
 aggregate, a row per key).  When every key fits one task it runs a plain
-per-key window.  Otherwise it splits each key's rows into chunks of roughly
-``rows_per_chunk`` rows along the ordering, computes the window expressions
-per (key, chunk), and recomputes only the rows whose frames cross a chunk
-boundary, on a small frame holding the first and last rows of every chunk.
-Either way the result equals an unchunked window over the whole key.
-
-Chunk widths follow each key's average density; a chunk that still holds
-more than twice the target (rows bunched in time) is split again by its own
-density.  Chunked plan shape: the per-key extents (broadcast when their row
-count is within bounds), a per-chunk count, one hash exchange on
-(key, chunk) shared by the main rows and the boundary rows, and one small
-exchange on key for the boundary rows.
+per-key window.  Otherwise it cuts the rows of each larger key into chunks at
+quantiles of the ordering, computes the window expressions per (key, chunk), and
+recomputes only the rows whose frames cross a chunk boundary, on a small frame
+holding the first and last rows of every chunk.  Either way the result equals an
+unchunked window over the whole key.
+
+Quantiles follow the rows wherever they bunch up, so no chunk has more than about
+twice the target, unless its rows all stand at one place of the ordering.  Chunk
+borders are a small table; Spark broadcasts it by its measured size.
 """
 
 from __future__ import annotations
@@ -28,21 +25,13 @@ from pyspark.sql import functions as F
 
 # Default number of rows one window task handles for a key.
 DEFAULT_ROWS_PER_CHUNK = 1_000_000
-# Largest per-key extent table that is broadcast rather than shuffled.
-DEFAULT_BROADCAST_KEYS = 2_000_000
+# Chunks that one pass cuts a larger one into, at most.
+_PIECES = 64
 
 Stages = Sequence[dict[str, Column]]
 Builder = Callable[[WindowSpec], Stages]
 
-_ORD, _N, _LO, _HI, _WIDTH, _LAST, _CHUNK, _RN, _CNT, _DUP = (
-    "_s_ord", "_s_n", "_s_lo", "_s_hi", "_s_width", "_s_last_chunk", "_s_chunk",
-    "_s_rn", "_s_cnt", "_s_dup")
-_HELPERS = [_ORD, _LO, _HI, _WIDTH, _LAST, _CHUNK, _RN, _CNT]
-
-
-def _conf_int(df: DataFrame, key: str, default: int) -> int:
-    value = df.sparkSession.conf.get(key, None)
-    return int(value) if value else default
+_ORD, CHUNK, _RN, _CNT, _DUP = "_s_ord", "_s_chunk", "_s_rn", "_s_cnt", "_s_dup"
 
 
 def _apply(df: DataFrame, stages: Stages) -> DataFrame:
@@ -51,52 +40,43 @@ def _apply(df: DataFrame, stages: Stages) -> DataFrame:
     return df
 
 
-def key_extents(df: DataFrame, key: str, order_num: Column, rows_per_chunk: int) -> DataFrame:
-    """One row per key: row count, order range and chunk width."""
-    span = (F.col(_HI) - F.col(_LO) + F.lit(1)).cast("double")
-    width = F.greatest(F.lit(1), F.ceil(span / F.col(_N) * F.lit(float(rows_per_chunk))))
-    return (df.groupBy(key)
-            .agg(F.count(F.lit(1)).alias(_N), F.min(order_num).alias(_LO),
-                 F.max(order_num).alias(_HI))
-            .withColumn(_WIDTH, width.cast("long"))
-            .withColumn(_LAST, F.floor((F.col(_HI) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
-
-
-# Sub-chunk slots per coarse chunk; chunk ids stay ordered along the key.
-_SUB_SLOTS = 1 << 32
+def rows_per_chunk_of(df: DataFrame) -> int:
+    """The session's target size of a chunk."""
+    return int(df.sparkSession.conf.get("barwright.series.rowsPerChunk", None) or DEFAULT_ROWS_PER_CHUNK)
 
 
-def _split_dense_chunks(coarse: DataFrame, key: str, rows_per_chunk: int,
-                        small_keys: bool, small_chunks: bool) -> DataFrame:
-    """Split chunks holding more than twice the target rows by their own
-    density, for keys whose rows bunch up in part of their time span.
+def cut_into_chunks(df: DataFrame, key: str, order_num: str, rows_per_chunk: int) -> tuple[DataFrame, bool]:
+    """``df`` with a chunk number, and whether any key was cut.
 
-    Chunk ids become coarse * 2^32 + sub, which keeps them ordered along the
-    key, and each key's last chunk id is recomputed.  The plan is one row
-    per coarse chunk; nothing changes when no chunk is over-full.
+    Numbers ascend with ``order_num`` within a key, and equal values share a chunk.
+    Keys of up to ``rows_per_chunk`` rows stay whole, as chunk 0.  Each pass cuts
+    what is too large into up to 64 pieces, until nothing is.
     """
-    span = (F.col("_s_chi") - F.col("_s_clo") + F.lit(1)).cast("double")
-    sub_width = F.when(F.col("_s_cn") > 2 * rows_per_chunk, F.greatest(
-        F.lit(1), F.ceil(span / F.col("_s_cn") * F.lit(float(rows_per_chunk))))).cast("long")
-    plan = (coarse.groupBy(key, _CHUNK)
-            .agg(F.count(F.lit(1)).alias("_s_cn"), F.min(_ORD).alias("_s_clo"),
-                 F.max(_ORD).alias("_s_chi"))
-            .withColumn("_s_subw", sub_width)
-            .persist(StorageLevel.MEMORY_AND_DISK))
-    if plan.where(F.col("_s_subw").isNotNull()).count() == 0:
-        plan.unpersist()
-        return coarse
-    dense = plan.where(F.col("_s_subw").isNotNull()).select(key, _CHUNK, "_s_clo", "_s_subw")
-    last_sub = F.coalesce(F.floor((F.col("_s_chi") - F.col("_s_clo")) / F.col("_s_subw")),
-                          F.lit(0))
-    lasts = plan.groupBy(key).agg(
-        F.max(F.col(_CHUNK) * F.lit(_SUB_SLOTS) + last_sub).cast("long").alias("_s_newlast"))
-    sub = F.coalesce(F.floor((F.col(_ORD) - F.col("_s_clo")) / F.col("_s_subw")), F.lit(0))
-    return (coarse.join(F.broadcast(dense) if small_chunks else dense, [key, _CHUNK], "left")
-            .withColumn(_CHUNK, (F.col(_CHUNK) * F.lit(_SUB_SLOTS) + sub).cast("long"))
-            .drop("_s_clo", "_s_subw")
-            .join(F.broadcast(lasts) if small_keys else lasts, key)
-            .withColumn(_LAST, F.col("_s_newlast")).drop("_s_newlast"))
+    df, most = df.withColumn(CHUNK, F.lit(0).cast("long")), rows_per_chunk
+    while True:
+        large = (df.groupBy(key, CHUNK).agg(F.count("*").alias("_n"), F.min(order_num).alias("_lo"), F.max(order_num).alias("_hi"))
+                 .where((F.col("_n") > most) & (F.col("_lo") < F.col("_hi"))).persist(StorageLevel.MEMORY_AND_DISK))
+        if not large.count():
+            large.unpersist()
+            return df, most > rows_per_chunk
+        quantiles = F.percentile_approx(order_num, [k / _PIECES for k in range(1, _PIECES)], 10_000)
+        pieces = F.least(F.lit(_PIECES), F.ceil(F.col("_n") / rows_per_chunk))
+
+        def is_border(value: Column, place: Column) -> Column:
+            """Whether a new piece starts after this quantile; the last value ends none."""
+            return (F.floor((place + 1) * pieces / _PIECES) > F.floor(place * pieces / _PIECES)) & (value < F.col("_hi"))
+
+        borders = (df.join(large, [key, CHUNK]).groupBy(key, CHUNK, "_n", "_lo", "_hi").agg(quantiles.alias("_q"))
+                   .withColumn("_q", F.array_distinct(F.filter("_q", is_border)))
+                   .select(key, CHUNK, F.when(F.size("_q") > 0, F.col("_q")).otherwise(F.array("_lo")).alias("_borders"))
+                   .persist(StorageLevel.MEMORY_AND_DISK))
+        borders.count()
+        large.unpersist()
+        piece = F.size(F.filter("_borders", lambda border: border < F.col(order_num))) + (F.col(CHUNK) == 0).cast("int")
+        df = (df.join(borders, [key, CHUNK], "left")
+              .withColumn(CHUNK, F.col(CHUNK) * _PIECES + F.when(F.col("_borders").isNull(), 0).otherwise(piece))
+              .drop("_borders"))
+        most = 2 * rows_per_chunk
 
 
 def _first_of_ties(df: DataFrame, window: WindowSpec, order: Sequence[str]) -> DataFrame:
@@ -124,22 +104,16 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
     Rows with a null key or ordering are dropped.  With ``index_col``, each row also
     gets its 0-based position within its key.
     """
-    rows_per_chunk = rows_per_chunk or _conf_int(
-        df, "barwright.series.rowsPerChunk", DEFAULT_ROWS_PER_CHUNK)
-    limit = _conf_int(df, "barwright.series.broadcastKeys", DEFAULT_BROADCAST_KEYS)
+    rows_per_chunk = rows_per_chunk or rows_per_chunk_of(df)
     base_cols = df.columns
     keyed = (df.withColumn(_ORD, order_num)
              .where(F.col(key).isNotNull() & F.col(_ORD).isNotNull()))
 
-    extents = key_extents(keyed, key, F.col(_ORD), rows_per_chunk)
-    extents = extents.persist(StorageLevel.MEMORY_AND_DISK)
-    sizes = extents.agg(F.count(F.lit(1)).alias("keys"), F.max(_N).alias("largest"),
-                        F.sum(F.col(_LAST) + F.lit(1)).alias("chunks")).first()
+    chunked, cut = cut_into_chunks(keyed, key, _ORD, rows_per_chunk)
     tie_order = [F.col(c) for c in order] + list(dedupe or [])
 
-    if (sizes["largest"] or 0) <= rows_per_chunk:
+    if not cut:
         # No key outgrows one task: a plain window per key.
-        extents.unpersist()
         per_key = Window.partitionBy(key).orderBy(*order)
         rows = keyed
         if dedupe:
@@ -150,60 +124,45 @@ def series_columns(df: DataFrame, key: str, order: Sequence[str], order_num: Col
             if index_col else []
         return out.select(*base_cols, *out_names, *extra)
 
-    side = F.broadcast(extents) if sizes["keys"] <= limit else extents
-    coarse = (keyed.join(side, key).drop(_N)
-              .withColumn(_CHUNK, F.floor((F.col(_ORD) - F.col(_LO)) / F.col(_WIDTH)).cast("long")))
-    chunked = _split_dense_chunks(coarse, key, rows_per_chunk, sizes["keys"] <= limit,
-                                  (sizes["chunks"] or 0) <= limit)
     if dedupe:
-        chunked = _first_of_ties(chunked, Window.partitionBy(key, _CHUNK).orderBy(*tie_order),
+        chunked = _first_of_ties(chunked, Window.partitionBy(key, CHUNK).orderBy(*tie_order),
                                  order)
 
-    per_chunk = Window.partitionBy(key, _CHUNK).orderBy(*order)
-    whole_chunk = Window.partitionBy(key, _CHUNK)
+    per_chunk = Window.partitionBy(key, CHUNK).orderBy(*order)
+    whole_chunk = Window.partitionBy(key, CHUNK)
     ranked = (chunked.withColumn(_RN, F.row_number().over(per_chunk))
               .withColumn(_CNT, F.count(F.lit(1)).over(whole_chunk)))
     out_names = [name for stage in build(per_chunk) for name in stage]
     computed = _apply(ranked, build(per_chunk))
-    keep = [_CHUNK, _RN] if index_col else []
-    small_offsets = (sizes["chunks"] or 0) <= limit
+    keep = [CHUNK, _RN] if index_col else []
 
     if back <= 0 and forward <= 0:
-        return _with_index(computed.select(*base_cols, *out_names, *keep), ranked, key,
-                           index_col, small_offsets)
+        return _with_index(computed.select(*base_cols, *out_names, *keep), ranked, key, index_col)
 
     # A recomputed row needs its ``back`` predecessors and ``forward``
     # successors in the boundary frame, so each chunk contributes its first
     # and last back + forward rows.
     reach = max(back, 0) + max(forward, 0)
-    crosses = F.lit(False)
-    if back > 0:
-        crosses = crosses | ((F.col(_CHUNK) > 0) & (F.col(_RN) <= back))
-    if forward > 0:
-        crosses = crosses | ((F.col(_CHUNK) < F.col(_LAST))
-                             & (F.col(_CNT) - F.col(_RN) < forward))
+    crosses = (F.col(CHUNK) > 0) & ((F.col(_RN) <= back) | (F.col(_CNT) - F.col(_RN) < forward))
     inner = computed.where(~crosses).select(*base_cols, *out_names, *keep)
-    edge_rows = (ranked.where((F.col(_RN) <= reach) | (F.col(_CNT) - F.col(_RN) < reach))
-                 .select(*base_cols, *_HELPERS))
+    edge_rows = (ranked.where((F.col(CHUNK) > 0) & ((F.col(_RN) <= reach) | (F.col(_CNT) - F.col(_RN) < reach)))
+                 .select(*base_cols, CHUNK, _RN, _CNT))
     per_key = Window.partitionBy(key).orderBy(*order)
     fixed = (_apply(edge_rows, build(per_key)).where(crosses)
              .select(*base_cols, *out_names, *keep))
-    return _with_index(inner.unionByName(fixed), ranked, key, index_col, small_offsets)
+    return _with_index(inner.unionByName(fixed), ranked, key, index_col)
 
 
-def _with_index(rows: DataFrame, ranked: DataFrame, key: str, index_col: str | None,
-                broadcast_offsets: bool) -> DataFrame:
+def _with_index(rows: DataFrame, ranked: DataFrame, key: str, index_col: str | None) -> DataFrame:
     """Turn (chunk, rank in chunk) into a position within the key: each
     chunk's offset is the row count of the key's earlier chunks, taken from
     a table with one row per chunk."""
     if not index_col:
         return rows
-    before = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (ranked.where(F.col(_RN) == 1).select(key, _CHUNK, _CNT)
-               .select(key, _CHUNK, F.coalesce(F.sum(_CNT).over(before), F.lit(0))
+    before = Window.partitionBy(key).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranked.where(F.col(_RN) == 1).select(key, CHUNK, _CNT)
+               .select(key, CHUNK, F.coalesce(F.sum(_CNT).over(before), F.lit(0))
                        .alias("_s_offset")))
-    if broadcast_offsets:
-        offsets = F.broadcast(offsets)
-    return (rows.join(offsets, [key, _CHUNK])
+    return (rows.join(offsets, [key, CHUNK])
             .withColumn(index_col, (F.col("_s_offset") + F.col(_RN) - F.lit(1)).cast("long"))
-            .drop(_CHUNK, _RN, "_s_offset"))
+            .drop(CHUNK, _RN, "_s_offset"))

@@ -63,12 +63,15 @@ def test_bursty_key_is_split_and_stays_exact(spark):
     from barwright.functions.series import pct_change, rolling_std
     from tests.bars import bar, frame
 
-    # Made-up bars: a sparse year, then a dense burst of 300 bars in one week.
+    # Made-up bars: a sparse year, a dense burst of 300 bars in one week, and within
+    # that another 2,000 bars in two seconds.
     sparse = [bar(dt.datetime(2018, 1, 1) + dt.timedelta(days=30 * i), "B", 10, 11, 9, 10 + i, 5)
               for i in range(12)]
     burst = [bar(dt.datetime(2019, 6, 3) + dt.timedelta(minutes=30 * i), "B", 10, 12, 9,
                  10 + (i % 7), 5 + i) for i in range(300)]
-    rows = frame(spark, sparse + burst).select("symbol", "event_ts", "close")
+    inner = [bar(dt.datetime(2019, 6, 4, 0, 0, 1) + dt.timedelta(milliseconds=i), "B", 10, 12, 9, 10 + (i % 5), 5 + i)
+             for i in range(2000)]
+    rows = frame(spark, sparse + burst + inner).select("symbol", "event_ts", "close")
 
     def build(w):
         return [{"r": pct_change("close", 1, w)}, {"s": rolling_std("r", 5, w)}]
