@@ -28,12 +28,17 @@ from barwright.session import run_dir
 
 
 def bar_stream(spark: SparkSession, folder: str, file_pattern: str = "market_bars*.parquet",
-               files_per_batch: int = 1) -> DataFrame:
+               files_per_batch: int | None = 1) -> DataFrame:
     """Bar tables under ``folder``, single files or folders of files, as a stream
-    that takes the oldest files first."""
-    return (spark.readStream.schema(BAR_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(f"{folder}/{file_pattern}"))
+    that takes the oldest files first.
+
+    With ``files_per_batch=None`` a batch holds all files that have arrived.  Every
+    batch rewrites the months it touches, so a backlog of many files that each span
+    the whole history is caught up in one rewrite rather than one per file."""
+    reader = spark.readStream.schema(BAR_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{folder}/{file_pattern}")
 
 
 def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None],
@@ -110,7 +115,7 @@ def maintain_labels(spark: SparkSession, stream: DataFrame, root: str) -> Curate
 def streaming_bar_validation(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curated bar table after streaming every stored bar delivery."""
     root = out_dir or run_dir(spark, "streaming_bar_validation")
-    series = maintain_curated_bars(spark, bar_stream(spark, base_dir), root)
+    series = maintain_curated_bars(spark, bar_stream(spark, base_dir, files_per_batch=None), root)
     return series.read().select(*BAR_COLUMNS)
 
 

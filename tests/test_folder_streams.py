@@ -15,6 +15,14 @@ def test_stream_reads_tables_stored_as_folders(spark, tmp_path):
     assert sum(seen) == 12 and len(seen) == 3
 
 
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
+    frame(spark, daily_bars(12)).repartition(3).write.parquet(f"{tmp_path}/in/market_bars.parquet")
+    for job in (streaming.streaming_bar_validation,):
+        job(spark, f"{tmp_path}/in", f"{tmp_path}/{job.__name__}")
+        log = spark.read.json(f"{tmp_path}/{job.__name__}/derived/_months")
+        assert log.where("input LIKE 'batch-%'").count() == 1
+
+
 def test_every_scheme_gets_a_decision(spark):
     scores = spark.createDataFrame(
         [(1, 40, 10, 0.5, 0.4), (2, 90, 30, 0.5, 0.45), (3, 5, 10, 0.1, 0.2), (4, 0, 7, None, None)],
