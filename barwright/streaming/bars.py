@@ -123,7 +123,7 @@ def streaming_feature_update(spark: SparkSession, base_dir: str, out_dir: str |
                              generated_at=DEFAULT_GENERATED_AT) -> DataFrame:
     """Point-in-time feature table after streaming every stored bar delivery."""
     root = out_dir or run_dir(spark, "streaming_feature_update")
-    series = maintain_features(spark, bar_stream(spark, base_dir), root,
+    series = maintain_features(spark, bar_stream(spark, base_dir, files_per_batch=None), root,
                                generated_at=generated_at)
     return series.read()
 
