@@ -131,7 +131,7 @@ def streaming_feature_update(spark: SparkSession, base_dir: str, out_dir: str |
 def streaming_label_update(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Next-bar label table after streaming every stored bar delivery."""
     root = out_dir or run_dir(spark, "streaming_label_update")
-    series = maintain_labels(spark, bar_stream(spark, base_dir), root)
+    series = maintain_labels(spark, bar_stream(spark, base_dir, files_per_batch=None), root)
     return series.read().select("event_ts", "symbol", "snapshot_id",
                                 "target_next_day_abs_return", "target_next_day_direction")
 

@@ -17,7 +17,7 @@ def test_stream_reads_tables_stored_as_folders(spark, tmp_path):
 
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path):
     frame(spark, daily_bars(12)).repartition(3).write.parquet(f"{tmp_path}/in/market_bars.parquet")
-    for job in (streaming.streaming_bar_validation, streaming.streaming_feature_update):
+    for job in (streaming.streaming_bar_validation, streaming.streaming_feature_update, streaming.streaming_label_update):
         job(spark, f"{tmp_path}/in", f"{tmp_path}/{job.__name__}")
         log = spark.read.json(f"{tmp_path}/{job.__name__}/derived/_months")
         assert log.where("input LIKE 'batch-%'").count() == 1
