@@ -97,10 +97,11 @@ def vintage_series(bars: DataFrame) -> DataFrame:
         one, two = pit_stages(w)
         return [dict(one, _delivered=F.max("known_at").over(before), _replaced=F.min("replaced_at").over(before)), two]
 
-    series = saved(bar_series(first, stages, back=PIT_HISTORY, resolve=False, index_col="place"), "vintage")
+    columns = ["event_ts", "symbol", "snapshot_id", "known_at", *PIT_FEATURES]
+    series = saved(bar_series(first, stages, back=PIT_HISTORY, resolve=False, index_col="place")
+                   .select(*columns, "place", "_delivered", "_replaced"), "vintage")
     in_order = (F.coalesce(F.col("_delivered") <= F.col("known_at"), F.lit(True))
                 & F.coalesce(F.col("_replaced") > F.col("known_at"), F.lit(True)))
-    columns = ["event_ts", "symbol", "snapshot_id", "known_at", *PIT_FEATURES]
     late = series.where(~in_order)
     searched = features_as_known(late, series, versions, _FIRST_BLOCK)
     return series.where(in_order).select(columns).union(saved(searched.select(columns), "vintage"))
