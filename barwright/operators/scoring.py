@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,14 +11,28 @@ from barwright.functions.rules import is_finite
 from barwright.schemas import DIRECTION_TARGET, VOLATILITY_TARGET
 
 
-def information_coefficients(rows: DataFrame, features: list[str], outcome: str, digits: int = 9) -> DataFrame:
+# Rows that one task ranks.  It sorts them once for each feature, and each sort takes memory.
+ROWS_PER_TASK = 250_000
+
+
+def dealt_by_time(rows: DataFrame, most_rows: int) -> DataFrame:
+    """``rows``, at most ``most_rows``, with each bar time in one of so many partitions that
+    their mean size stays within ``ROWS_PER_TASK``.  Spark alone would size them by
+    shuffled bytes, whatever the sorts after that need."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(most_rows / ROWS_PER_TASK))
+    return rows.repartition(tasks, "event_ts")
+
+
+def information_coefficients(rows: DataFrame, features: list[str], outcome: str, digits: int = 9,
+                             most_rows: int | None = None) -> DataFrame:
     """Per feature and year: how many bar times have a rank correlation across
     symbols between the feature and ``outcome``, with its mean and sample deviation.
 
     Values are rounded to ``digits`` decimals; equal ones share the mean of their
     ranks.  Bar times where either side has one distinct value have no correlation.
     All ranks of a bar time come from one exchange; its symbols are sorted once per
-    feature, in a sort that spills.
+    feature, in a sort that spills.  ``most_rows`` is a number that the rows don't
+    exceed; they are counted if it isn't given.
     """
     def centred_rank(name: str) -> Column:
         # Of n values, those from rank() up to the number of values no larger tie; the mean rank is (n + 1) / 2.
@@ -24,7 +40,8 @@ def information_coefficients(rows: DataFrame, features: list[str], outcome: str,
         return (F.rank().over(order) + F.count("*").over(order) - F.col("_n") - 1) / 2
 
     names = [*features, outcome]
-    ranked = (rows.select("event_ts", *names).withColumn("_n", F.count("*").over(Window.partitionBy("event_ts")))
+    dealt = dealt_by_time(rows.select("event_ts", *names), rows.count() if most_rows is None else most_rows)
+    ranked = (dealt.withColumn("_n", F.count("*").over(Window.partitionBy("event_ts")))
               .where("_n > 1").select("event_ts", *[centred_rank(n).alias(n) for n in names]))
     per_time = ranked.groupBy("event_ts").agg(
         *[F.sum(F.col(n) * F.col(outcome)).alias(f"{n}_shared") for n in features],

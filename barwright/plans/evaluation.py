@@ -23,10 +23,11 @@ def feature_information_coefficient(spark: SparkSession, base_dir: str) -> DataF
         one, two = pit_stages(w)
         return [dict(one, _next_close=next_value("close", w)), two]
 
-    series = (bar_series(read_table(spark, base_dir, "market_bars"), stages, back=PIT_HISTORY, forward=1)
+    bars = read_table(spark, base_dir, "market_bars")
+    series = (bar_series(bars, stages, back=PIT_HISTORY, forward=1)
               .where("_next_close IS NOT NULL").withColumn("next_day_return", F.col("_next_close") / F.col("close") - 1))
     rows = stamp_and_keep_complete(series, [*PIT_FEATURES, "next_day_return"], PIT_VERSION, DEFAULT_GENERATED_AT)
-    return scoring.information_coefficients(rows, PIT_FEATURES, "next_day_return")
+    return scoring.information_coefficients(rows, PIT_FEATURES, "next_day_return", most_rows=bars.count())
 
 
 FEATURE_INFORMATION_COEFFICIENT_SQL = "WITH " + PIT_FEATURES_CTE + NEXT_RETURNS_CTE + """,

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barwright.functions.timeutil import instant_literal
+from barwright.operators import scoring
 from barwright.operators.features import build_pit_snapshot
 from barwright.operators.reproduction import reproduction_audit
 from barwright.operators.scoring import information_coefficients, version_comparison
@@ -96,3 +97,15 @@ def test_versions_meet_on_the_bars_both_scored(spark):
         (ABS, "2024.4", "2025.1", 1, 0.25, 0.0, 1, 0),
         (UP, "2024.04", "2025.1", 1, 0.25, 0.0625, 1, 0),
         (UP, "2024.4", "2025.1", 1, 0.25, 0.0625, 1, 0)]
+
+
+def test_ranking_tasks_grow_in_number_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "ROWS_PER_TASK", 50)
+    rows = spark.range(4000).selectExpr("timestamp_ntz'2024-01-01' + make_dt_interval(id % 1000) AS event_ts",
+                                        "double(id) AS x", "double(id * id) AS y")
+    with_sizes = scoring.dealt_by_time(rows, 4000).groupBy(F.spark_partition_id().alias("task")).agg(
+        F.count("*").alias("n"), F.count_distinct("event_ts").alias("times")).collect()
+    assert len(with_sizes) > 60 and max(r.n for r in with_sizes) < 150
+    assert sum(r.times for r in with_sizes) == 1000  # no bar time is split
+    out = information_coefficients(rows, ["x"], "y").collect()
+    assert sum(r.n_times for r in out) == 1000 and all(r.mean_ic == pytest.approx(1.0) for r in out)
