@@ -14,7 +14,7 @@ each bar with all earlier features of its symbol is quadratic.  The plan:
    (symbol, chunk), with each chunk's start carried from earlier chunks
    through a table of one row per chunk.
 3. Where that feature was not yet built at ingestion, walk back by binary
-   lifting: tables of the minimum build time over blocks of 2^k indices let
+   lifting: tables of the minimum build time over whole blocks of 2^k indices let
    each bar skip whole blocks with nothing available, so the search takes
    log2(n) equi-joins on (symbol, index), run only for unresolved bars.
 4. Among the rows at the chosen feature time (its few builds), pick the
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barwright.session import checkpointed
+from barwright.session import checkpointed, saved
 from barwright.functions.timeutil import ntz_micros
 from barwright.operators.series import CHUNK, cut_into_chunks, rows_per_chunk_of, series_columns
 
@@ -67,7 +67,7 @@ def asof_available_features(bars: DataFrame, features: DataFrame,
     groups = series_columns(groups, "symbol", ["event_ts"], ntz_micros("event_ts"),
                             lambda w: [], back=0, index_col="_idx")
     groups = checkpointed(groups)
-    bar_keys = bars.select("event_ts", "symbol", "ingested_at")
+    bar_keys = saved(bars.select("event_ts", "symbol", "ingested_at"), "bar_keys")  # read by three joins
     start = _latest_index_at_or_before(bar_keys, groups)
     located = bar_keys.join(start, ["symbol", "event_ts"])
 
@@ -78,7 +78,8 @@ def asof_available_features(bars: DataFrame, features: DataFrame,
         prev = levels[-1]
         shifted = prev.select("symbol", (F.col("_idx") + F.lit(1 << k)).alias("_idx"),
                               F.col("_m").alias("_m2"))
-        nxt = (prev.join(shifted, ["symbol", "_idx"], "left")
+        # Only whole blocks: a symbol is in no level longer than its own series.
+        nxt = (prev.join(shifted, ["symbol", "_idx"])
                .select("symbol", "_idx", F.least("_m", "_m2").alias("_m")))
         levels.append(checkpointed(nxt))
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from barwright.functions.timeutil import instant_literal
 from barwright.operators import scoring
+from barwright.operators.asof import asof_available_features
 from barwright.operators.features import build_pit_snapshot
 from barwright.operators.reproduction import reproduction_audit
 from barwright.operators.scoring import information_coefficients, version_comparison
@@ -109,3 +110,26 @@ def test_ranking_tasks_grow_in_number_not_in_size(spark, monkeypatch):
     assert sum(r.times for r in with_sizes) == 1000  # no bar time is split
     out = information_coefficients(rows, ["x"], "y").collect()
     assert sum(r.n_times for r in out) == 1000 and all(r.mean_ic == pytest.approx(1.0) for r in out)
+
+
+def test_lookup_walks_back_to_built_features_and_reads_the_bars_once(spark):
+    start, n = dt.datetime(2025, 1, 1), 21
+    days = [start + dt.timedelta(days=k) for k in range(n)]
+    # Features of the first three days were built at once, the others after every ingestion.
+    built = [day.replace(tzinfo=UTC) if k < 3 else dt.datetime(2026, 1, 1, tzinfo=UTC) for k, day in enumerate(days)]
+    features = spark.createDataFrame([(s, day, at, "snap", float(k)) for k, (day, at) in enumerate(zip(days, built))
+                                      for s in ("A", "B") if s == "A" or k > 2],
+                                     "symbol string, event_ts timestamp_ntz, generated_at timestamp, snapshot_id string, x double")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(symbol):
+        read.add(1)
+        return symbol
+
+    bars = spark.createDataFrame([(s, day, day.replace(tzinfo=UTC)) for day in days for s in ("A", "B")],
+                                 "name string, event_ts timestamp_ntz, ingested_at timestamp").withColumn("symbol", counted("name"))
+    out = {(r.symbol, r.event_ts): r.x for r in asof_available_features(bars, features, ["x"]).collect()}
+    assert [out["A", day] for day in days] == [0.0, 1.0] + [2.0] * (n - 2)
+    assert [out["B", day] for day in days] == [None] * n
+    assert read.value == 2 * n
